@@ -62,7 +62,8 @@ TODAY_COLUMNS = ["doc_id", "site_id", "forecast_date", "period_name", "summary",
                  "wind_direction_degrees"]
 
 
-def today_forecast_pick(daily_docs: DataFrame, sites: DataFrame) -> DataFrame:
+def today_forecast_pick(daily_docs: DataFrame, sites: DataFrame,
+                        keep: list[str] | None = None) -> DataFrame:
     """Today's daytime period of each daily document (``now`` = fetched_at).
 
     First daytime period whose start falls on now's local date in the park's zone;
@@ -86,4 +87,5 @@ def today_forecast_pick(daily_docs: DataFrame, sites: DataFrame) -> DataFrame:
         wind_speed_mph(p["windSpeed"]).alias("wind_speed_mph"),
         p["windDirection"].alias("wind_direction_cardinal"),
         cardinal_to_degrees(p["windDirection"]).alias("wind_direction_degrees"),
+        *(keep or []),
     )
