@@ -96,13 +96,19 @@ def daily_series(weather: DataFrame, series: dict[str, str], date_col: str = "da
 
 # --- games -----------------------------------------------------------------
 
-GAME_METRICS = {
-    "avg_runs": F.col("home_score") + F.col("visiting_score"),
-    "avg_home_runs": F.col("home_home_runs") + F.col("visiting_home_runs"),
-    "avg_home_team_home_runs": F.col("home_home_runs"),
-    "avg_visiting_team_home_runs": F.col("visiting_home_runs"),
-    "avg_game_time_minutes": F.col("game_time_minutes"),
-}
+GAME_METRIC_NAMES = ["avg_runs", "avg_home_runs", "avg_home_team_home_runs",
+                     "avg_visiting_team_home_runs", "avg_game_time_minutes"]
+
+
+def game_metrics() -> dict[str, Column]:
+    """The five per-game expressions averaged by the game baselines."""
+    return {
+        "avg_runs": F.col("home_score") + F.col("visiting_score"),
+        "avg_home_runs": F.col("home_home_runs") + F.col("visiting_home_runs"),
+        "avg_home_team_home_runs": F.col("home_home_runs"),
+        "avg_visiting_team_home_runs": F.col("visiting_home_runs"),
+        "avg_game_time_minutes": F.col("game_time_minutes"),
+    }
 
 
 def game_averages(games: DataFrame, by_month: bool,
@@ -115,9 +121,9 @@ def game_averages(games: DataFrame, by_month: bool,
         df = df.withColumn("month_number", F.month("_d").cast("int"))
         group.append("month_number")
     aggs = [F.count(F.lit(1)).alias("game_count")] + [
-        half_away(F.avg(expr), 2).alias(name) for name, expr in GAME_METRICS.items()]
+        half_away(F.avg(expr), 2).alias(name) for name, expr in game_metrics().items()]
     out = df.groupBy(*group).agg(*aggs)
     if by_month:
         out = out.select(*keys, "month_number", month_name(F.col("month_number")).alias("month"),
-                         "game_count", *GAME_METRICS.keys())
+                         "game_count", *GAME_METRIC_NAMES)
     return out
