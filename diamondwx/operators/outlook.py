@@ -17,9 +17,16 @@ from diamondwx.sources.forecasts import is_daytime, periods_of
 
 
 def indexed_periods(periods: Column) -> Column:
-    """Array of struct(position, p, next) with ``next`` the following period or null."""
-    return F.transform(periods, lambda p, i: F.struct(
-        i.alias("position"), p.alias("p"), F.get(periods, i + 1).alias("next")))
+    """Array of struct(position, p, next) with ``next`` the following period or null.
+
+    Built by zipping the array with itself shifted by one, so no per-element lambda
+    refers back to the whole array.
+    """
+    n = F.greatest(F.coalesce(F.size(periods), F.lit(0)), F.lit(0))
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    following = F.slice(periods, 2, F.greatest(n - 1, F.lit(0)))
+    zipped = F.arrays_zip(positions.alias("position"), periods.alias("p"), following.alias("next"))
+    return F.when(n > 0, zipped)
 
 
 def weekday_label(p: Column) -> Column:
@@ -30,9 +37,14 @@ def weekday_label(p: Column) -> Column:
 
 
 def forecast_outlook(daily_docs: DataFrame, days: int = 3) -> DataFrame:
-    """First ``days`` daytime periods of each daily document, with the night's low."""
-    d = daily_docs.withColumn("_ix", indexed_periods(periods_of(F.col("body"))))
-    d = d.withColumn("_days", F.slice(F.filter("_ix", lambda x: is_daytime(x["p"])), 1, days))
+    """First ``days`` daytime periods of each daily document, with the night's low.
+
+    The body is parsed once into its own column, then the neighbour look-up and the
+    daytime filter run on that column, so the JSON parse is not repeated per period.
+    """
+    d = daily_docs.select("doc_id", "site_id", periods_of(F.col("body")).alias("_periods"))
+    d = d.select("doc_id", "site_id", F.slice(F.filter(indexed_periods(F.col("_periods")),
+                                                       lambda x: is_daytime(x["p"])), 1, days).alias("_days"))
     e = d.select("doc_id", "site_id", F.posexplode("_days").alias("_r", "x"))
     p, nxt = F.col("x.p"), F.col("x.next")
     high = p["temperature"].try_cast("bigint")
@@ -71,13 +83,11 @@ def today_forecast_pick(daily_docs: DataFrame, sites: DataFrame,
     """
     zones = sites.select("site_id", F.col("timezone").alias("_tz"))
     d = daily_docs.join(zones, "site_id", "left")
-    periods = periods_of(F.col("body"))
+    d = d.withColumn("_day", F.filter(periods_of(F.col("body")), lambda p: is_daytime(p)))
     today = local_date(F.col("fetched_at"), F.col("_tz"))
-    day = F.filter(periods, lambda p: is_daytime(p))
-    on_today = F.filter(day, lambda p: F.coalesce(
+    on_today = F.filter(F.col("_day"), lambda p: F.coalesce(
         local_date(parse_instant(p["startTime"]), F.col("_tz")) == today, F.lit(False)))
-    chosen = F.coalesce(F.get(on_today, 0), F.get(day, 0))
-    d = d.withColumn("_p", chosen)
+    d = d.withColumn("_p", F.coalesce(F.get(on_today, 0), F.get(F.col("_day"), 0)))
     p = F.col("_p")
     return d.select(
         "doc_id", "site_id",

@@ -55,18 +55,26 @@ def archive_payload_checks(payloads: DataFrame) -> DataFrame:
 
 
 def daily_archive_unnest(payloads: DataFrame) -> DataFrame:
-    """One row per accepted payload and distinct date, the last repeat winning."""
+    """One row per accepted payload and distinct date, the last repeat winning.
+
+    The measure arrays are cut to the length of ``time`` and zipped, so each exploded
+    row carries only its own values plus the response's date list, which decides
+    whether the row's position is the last one holding its date.
+    """
     p = parse_archive(payloads)
     p = p.where(rejection_reason(F.col("daily"), F.col("_is_object")).isNull())
+    n = F.size(F.col("daily.time"))
     dates = F.transform(F.col("daily.time"), lambda x: F.try_to_date(x, "yyyy-M-d"))
-    p = p.withColumn("_dates", dates)
-    exploded = p.select("payload_id", "site_id", "fetched_at", "daily", "_dates",
-                        F.posexplode("_dates").alias("_pos", "date"))
-    n = F.size(F.col("_dates"))
-    last_pos = n - F.array_position(F.reverse(F.col("_dates")), F.col("date"))
-    kept = exploded.where(F.col("date").isNotNull() & (F.col("_pos") == last_pos))
-    measures = [F.get(F.col("daily")[m], F.col("_pos")).alias(m) for m in WEATHER_MEASURES]
-    return kept.select("payload_id", "site_id", "fetched_at", "date", *measures)
+    arrays = [F.col("daily.time").alias("time")] + [F.slice(F.col("daily")[m], 1, n).alias(m)
+                                                    for m in WEATHER_MEASURES]
+    p = p.select("payload_id", "site_id", "fetched_at", dates.alias("_dates"),
+                 F.arrays_zip(*arrays).alias("_z"))
+    e = p.select("payload_id", "site_id", "fetched_at", "_dates", F.posexplode("_z").alias("_pos", "r"))
+    e = e.withColumn("date", F.try_to_date(F.col("r.time"), "yyyy-M-d"))
+    last = F.size(F.col("_dates")) - F.array_position(F.reverse(F.col("_dates")), F.col("date"))
+    e = e.where(F.col("date").isNotNull() & (F.col("_pos") == last))
+    return e.select("payload_id", "site_id", "fetched_at", "date", *[F.col("r")[m].alias(m)
+                                                                     for m in WEATHER_MEASURES])
 
 
 def daily_weather_latest(rows: DataFrame) -> DataFrame:
