@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from diamondwx.functions.codes import cardinal_to_degrees
 from diamondwx.functions.dates import local_date, parse_instant
 from diamondwx.functions.rounding import whole_even
-from diamondwx.sources.forecasts import is_daytime, periods_of
+from diamondwx.sources.forecasts import is_daytime, with_periods
 
 
 def indexed_periods(periods: Column) -> Column:
@@ -42,7 +42,7 @@ def forecast_outlook(daily_docs: DataFrame, days: int = 3) -> DataFrame:
     The body is parsed once into its own column, then the neighbour look-up and the
     daytime filter run on that column, so the JSON parse is not repeated per period.
     """
-    d = daily_docs.select("doc_id", "site_id", periods_of(F.col("body")).alias("_periods"))
+    d = with_periods(daily_docs.select("doc_id", "site_id", "body"), "_periods")
     d = d.select("doc_id", "site_id", F.slice(F.filter(indexed_periods(F.col("_periods")),
                                                        lambda x: is_daytime(x["p"])), 1, days).alias("_days"))
     e = d.select("doc_id", "site_id", F.posexplode("_days").alias("_r", "x"))
@@ -83,7 +83,7 @@ def today_forecast_pick(daily_docs: DataFrame, sites: DataFrame,
     """
     zones = sites.select("site_id", F.col("timezone").alias("_tz"))
     d = daily_docs.join(zones, "site_id", "left")
-    d = d.withColumn("_day", F.filter(periods_of(F.col("body")), lambda p: is_daytime(p)))
+    d = with_periods(d, "_all").withColumn("_day", F.filter(F.col("_all"), lambda p: is_daytime(p)))
     today = local_date(F.col("fetched_at"), F.col("_tz"))
     on_today = F.filter(F.col("_day"), lambda p: F.coalesce(
         local_date(parse_instant(p["startTime"]), F.col("_tz")) == today, F.lit(False)))

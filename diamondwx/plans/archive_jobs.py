@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from diamondwx.functions.dates import parse_ymd, ymd_text
 from diamondwx.operators.enrich import weather_enrich
+from diamondwx.session import shared_dir
 from diamondwx.sources import archive
 from diamondwx.sources.sinks import publish_table, write_quarantine
 from diamondwx.sources.tables import WEATHER_MEASURES, Tables
@@ -73,6 +74,9 @@ def gameday_weather_build(spark: SparkSession, base_dir: str, write: bool = True
     t = Tables(spark, base_dir)
     payloads = t.archive_payloads
     latest = archive.daily_weather_latest(archive.daily_archive_unnest(payloads))
+    if write:
+        shared_dir(spark)
+        latest = latest.checkpoint()
     rows = lookup(t.games, latest).select("site_id", ymd_text(F.col("date")).alias("date"),
                                           *WEATHER_MEASURES)
     enriched = weather_enrich(rows)

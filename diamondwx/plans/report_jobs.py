@@ -24,6 +24,7 @@ from diamondwx.plans.live_jobs import daily_docs
 from diamondwx.functions.dates import parse_ymd
 from diamondwx.plans.load_jobs import rank_tables, ranking_candidates, table_materialize
 from diamondwx.plans.weather_jobs import enriched_weather
+from diamondwx.session import shared_dir
 from diamondwx.sources import observations
 from diamondwx.sources.sinks import publish_table, write_json_documents, write_quarantine
 from diamondwx.sources.tables import Tables
@@ -131,16 +132,19 @@ def current_weather_report(spark: SparkSession, base_dir: str, as_of=None, write
     return _publish(spark, doc, "analytics.current_weather_report", write)
 
 
-def _current_doc(spark, t: Tables, as_of) -> DataFrame:
-    obs = latest_observations(t)
+def _current_doc(spark, t: Tables, as_of, obs: DataFrame | None = None,
+                 docs: DataFrame | None = None) -> DataFrame:
+    obs = latest_observations(t) if obs is None else obs
+    docs = latest_daily_docs(t) if docs is None else docs
     current = cond.current_conditions(obs, t.forecast_docs, keep=["station_id"])
-    look = outlook.forecast_outlook(latest_daily_docs(t))
-    site_ids = obs.select("site_id").unionByName(latest_daily_docs(t).select("site_id")).distinct()
+    look = outlook.forecast_outlook(docs)
+    site_ids = obs.select("site_id").unionByName(docs.select("site_id")).distinct()
     return rep.current_weather_report(site_ids, current, look, t.sites, _live_as_of(spark, as_of, t))
 
 
-def _today_doc(spark, t: Tables, as_of) -> DataFrame:
-    picks = outlook.today_forecast_pick(latest_daily_docs(t), t.sites)
+def _today_doc(spark, t: Tables, as_of, docs: DataFrame | None = None) -> DataFrame:
+    docs = latest_daily_docs(t) if docs is None else docs
+    picks = outlook.today_forecast_pick(docs, t.sites)
     return rep.today_forecast_report(picks, t.sites, _live_as_of(spark, as_of, t))
 
 
@@ -160,11 +164,12 @@ def weather_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     t = Tables(spark, base_dir)
     stamp = _live_as_of(spark, as_of, t)
     fixed = spark.range(1).select(stamp.alias("a")).first()[0]
-    write_json_documents(spark, _current_doc(spark, t, fixed), "analytics.current_weather_report")
-    write_json_documents(spark, _today_doc(spark, t, fixed), "analytics.today_forecast_report")
-    obs = latest_observations(t).select("site_id", "obs_id")
-    docs = latest_daily_docs(t).select("site_id", "doc_id")
-    return obs.join(docs, "site_id", "full")
+    shared_dir(spark)
+    obs = latest_observations(t).checkpoint()
+    docs = latest_daily_docs(t).checkpoint()
+    write_json_documents(spark, _current_doc(spark, t, fixed, obs, docs), "analytics.current_weather_report")
+    write_json_documents(spark, _today_doc(spark, t, fixed, docs), "analytics.today_forecast_report")
+    return obs.select("site_id", "obs_id").join(docs.select("site_id", "doc_id"), "site_id", "full")
 
 
 def forecast_to_similar_games(spark: SparkSession, base_dir: str, as_of=None, write: bool = True) -> DataFrame:
@@ -172,6 +177,9 @@ def forecast_to_similar_games(spark: SparkSession, base_dir: str, as_of=None, wr
     similar-weather games at that park, one row per accepted document."""
     t = Tables(spark, base_dir)
     picks = outlook.today_forecast_pick(daily_docs(t), t.sites)
+    if write:
+        shared_dir(spark)
+        picks = picks.checkpoint()
     ok = (F.col("high_temperature_f").isNotNull() & F.col("wind_speed_mph").isNotNull()
           & F.col("wind_direction_degrees").isNotNull())
     targets = picks.where(ok).select(

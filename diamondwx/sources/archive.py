@@ -24,12 +24,18 @@ ARCHIVE_SCHEMA = (
 
 
 def parse_archive(payloads: DataFrame) -> DataFrame:
-    """Payload ids with the parsed ``daily`` struct and whether the body is an object."""
-    return payloads.select(
-        "payload_id", "site_id", "fetched_at",
-        F.json_object_keys("body").isNotNull().alias("_is_object"),
-        F.from_json("body", ARCHIVE_SCHEMA)["daily"].alias("daily"),
-    )
+    """Payload ids with the parsed ``daily`` struct and whether the body is an object.
+
+    The parsed document is produced by a one-element ``explode``: later filters and
+    projections then read it as a column instead of having the parse inlined into
+    every reference (the checks refer to each measure array).
+    """
+    parsed = F.struct(F.json_object_keys("body").isNotNull().alias("is_object"),
+                      F.from_json("body", ARCHIVE_SCHEMA)["daily"].alias("daily"))
+    return payloads.select("payload_id", "site_id", "fetched_at",
+                           F.explode(F.array(parsed)).alias("_j")).select(
+        "payload_id", "site_id", "fetched_at", F.col("_j.is_object").alias("_is_object"),
+        F.col("_j.daily").alias("daily"))
 
 
 def rejection_reason(daily: Column, is_object: Column) -> Column:
