@@ -37,17 +37,24 @@ def version_path(spark: SparkSession, kind: str, name: str) -> str:
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet",
                   options: dict | None = None) -> str:
-    """Write ``df`` to a fresh folder and (re)point catalog table ``name`` at it."""
+    """Write ``df`` to a fresh folder and point catalog table ``name`` at it.
+
+    An existing table is switched with one ``ALTER TABLE ... SET LOCATION``, so it is
+    never missing from the catalog; a new one is created.
+    """
     if "." in name:
         ensure_namespaces(spark, [name.split(".")[0]])
     options = dict(options or {})
     path = version_path(spark, "tables", name)
     df.write.format(fmt).options(**options).save(path)
-    opts = ""
-    if options:
-        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt}{opts} LOCATION '{path}'")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        opts = ""
+        if options:
+            opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
+        spark.sql(f"CREATE TABLE {name} USING {fmt}{opts} LOCATION '{path}'")
     return path
 
 
