@@ -34,9 +34,22 @@ def ymd_text(d: Column) -> Column:
     return F.date_format(d, "yyyy/MM/dd")
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
 def local_date(ts: Column, zone: Column) -> Column:
-    """Calendar date of an instant in an IANA zone; null when the zone is null."""
-    return F.to_date(F.from_utc_timestamp(ts, zone))
+    """Calendar date of an instant in an IANA zone; null when the zone is null.
+
+    The instant is shifted to the zone's wall clock and the day is taken from its
+    epoch micros, so the result does not depend on the session time zone.
+    """
+    shifted = F.unix_micros(F.from_utc_timestamp(ts, zone))
+    return F.date_from_unix_date(F.floor(shifted / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def date_start_instant(d: Column) -> Column:
+    """The instant at 00:00 UTC of a date, whatever the session time zone."""
+    return F.timestamp_micros(F.unix_date(d).cast("long") * F.lit(_MICROS_PER_DAY))
 
 
 def month_name(month_number: Column) -> Column:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diamondwx.functions.dates import parse_ymd
+from diamondwx.functions.dates import local_date, parse_ymd
 from diamondwx.functions.rounding import fixed_away
 
 
 def local_month(ts: Column, zone: Column) -> Column:
     """Calendar month of an instant in a zone (UTC when the zone is null)."""
-    return F.month(F.from_utc_timestamp(ts, F.coalesce(zone, F.lit("UTC")))).cast("int")
+    return F.month(local_date(ts, F.coalesce(zone, F.lit("UTC")))).cast("int")
 
 
 def month_baseline_lookup(obs: DataFrame, sites: DataFrame, weather_monthly: DataFrame,

@@ -21,7 +21,7 @@ from diamondwx.operators import reports as rep
 from diamondwx.operators import similarity as sim
 from diamondwx.operators.roles import detect_roles
 from diamondwx.plans.live_jobs import daily_docs
-from diamondwx.functions.dates import parse_ymd
+from diamondwx.functions.dates import date_start_instant, parse_ymd
 from diamondwx.plans.load_jobs import rank_tables, ranking_candidates, table_materialize
 from diamondwx.plans.weather_jobs import enriched_weather
 from diamondwx.session import shared_dir
@@ -40,7 +40,10 @@ def as_of_column(spark: SparkSession, as_of, fallback: DataFrame, col: str) -> C
         return F.lit(as_of).cast("timestamp")
     if isinstance(as_of, str):
         return F.to_timestamp(F.lit(as_of))
-    return fallback.agg(F.max(F.col(col)).cast("timestamp")).scalar()
+    latest = F.max(F.col(col))
+    if dict(fallback.dtypes)[col] == "date":
+        latest = date_start_instant(latest)
+    return fallback.agg(latest.cast("timestamp")).scalar()
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, write: bool) -> DataFrame:
@@ -188,6 +191,8 @@ def forecast_to_similar_games(spark: SparkSession, base_dir: str, as_of=None, wr
         F.col("wind_direction_degrees").alias("target_wind_direction_degrees"))
     summary = sim.summarise_matches(targets, hist.history_profile(t.games, t.gameday_weather),
                                     target_key="doc_id")
+    if write:
+        summary = summary.checkpoint()
     out = targets.join(summary.drop("site_id"), "doc_id", "inner").select(
         "doc_id", "site_id", F.col("target_temperature_f").alias("high_temperature_f"),
         F.col("target_wind_speed_mph").alias("wind_speed_mph"),
