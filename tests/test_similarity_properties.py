@@ -67,3 +67,21 @@ def test_circular_delta_symmetric(spark):
     df = spark.createDataFrame(pairs, "a long, b long")
     bad = df.where(circular_delta(F.col("a"), F.col("b")) != circular_delta(F.col("b"), F.col("a"))).count()
     assert bad == 0
+
+
+def test_all_parks_equal_single_park_runs(spark, sf01):
+    from diamondwx.operators import history as hist
+    from diamondwx.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    targets = sim.forecast_targets(t.today_forecasts)
+    full = sim.summarise_matches(targets, hist.history_profile(t.games, t.gameday_weather))
+    recent = sim.similar_games_recent(targets, t.games, t.gameday_weather)
+    for site in (1000003, targets.select("site_id").where(F.col("site_id") != 1000003).first()[0]):
+        def only(df):
+            return df.where(F.col("site_id") == site)
+
+        one = sim.summarise_matches(only(targets), hist.history_profile(only(t.games), only(t.gameday_weather)))
+        assert {tuple(r) for r in one.collect()} == {tuple(r) for r in only(full).collect()}
+        one_recent = sim.similar_games_recent(only(targets), only(t.games), only(t.gameday_weather))
+        assert {tuple(r) for r in one_recent.collect()} == {tuple(r) for r in only(recent).collect()}
