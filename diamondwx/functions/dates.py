@@ -57,19 +57,23 @@ def month_name(month_number: Column) -> Column:
     return F.date_format(F.make_date(F.lit(2000), month_number, F.lit(1)), "MMMM")
 
 
-TIMESTAMP_FORMATS = (
-    "yyyy/M/d H:m:s",
-    "yyyy-M-d H:m:s",
-    "yyyy/M/d H:m",
-    "yyyy-M-d H:m",
-)
+# Year/month/day with '/' or '-', a space, then hours:minutes with optional seconds.
+ZONELESS_TIMESTAMP = r"^([0-9]{4})([/-])([0-9]{1,2})\2([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
 
 
 def parse_zoneless_timestamp(c: Column) -> Column:
     """Parse text in one of four fixed layouts into a zoneless timestamp.
 
-    Layouts: ``y/m/d h:m:s``, ``y-m-d h:m:s``, ``y/m/d h:m`` and ``y-m-d h:m``.
+    Layouts: ``y/m/d h:m:s``, ``y-m-d h:m:s``, ``y/m/d h:m`` and ``y-m-d h:m``.  The
+    fields are taken apart and assembled as a wall-clock value, so neither the
+    session time zone nor its daylight-saving gaps affect the result; impossible
+    values give null.
     """
-    return F.coalesce(
-        *[F.try_to_timestamp(c, F.lit(fmt)) for fmt in TIMESTAMP_FORMATS]
-    ).cast("timestamp_ntz")
+    def part(i: int) -> Column:
+        return F.regexp_extract(c, ZONELESS_TIMESTAMP, i).cast("int")
+
+    seconds = F.when(F.regexp_extract(c, ZONELESS_TIMESTAMP, 8) == "", F.lit(0)).otherwise(part(8))
+    return F.when(
+        c.rlike(ZONELESS_TIMESTAMP),
+        F.try_make_timestamp_ntz(part(1), part(3), part(4), part(5), part(6), seconds.cast("decimal(16,6)")),
+    )
