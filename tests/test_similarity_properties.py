@@ -23,6 +23,8 @@ def naive(targets, history, tol, same_site=True):
     return out
 
 
+# Made-up targets and history values around the tolerance edges, wrap at north,
+# out-of-range bearings and nulls.
 TARGETS = [(1, 7, 47, 8, 202), (2, 7, 0, 0, 0), (3, 8, 90, 30, 350), (4, 7, 60, 10, 180)]
 HISTORY = [
     (7, 47.0, 8.0, 202), (7, 52.0, 13.0, 224), (7, 52.1, 8.0, 202), (7, 42.0, 3.0, 180),

@@ -36,6 +36,7 @@ def lines(spark, items):
 
 
 def test_gamelog_field_counts_and_rejects(spark):
+    # Made-up game-log lines: full, quoted comma, short, over-long, blank and CR-only.
     ok = ",".join(["1"] * 161)
     quoted = '"Smith, Jr.",' + ",".join(["1"] * 160)
     short = ",".join(["1"] * 150)
