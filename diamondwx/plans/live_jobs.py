@@ -149,3 +149,16 @@ def forecast_targets_load(spark: SparkSession, base_dir: str, quarantine: bool =
             & F.col("wind_direction_degrees").isNotNull())
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+FORECAST_TARGETS_LOAD_SQL = """
+SELECT forecast_id, site_id, generated_at, today.forecastDate AS forecast_date,
+       today.highTemperatureF AS high_temperature_f, today.windSpeedMph AS wind_speed_mph,
+       today.windDirectionDegrees AS wind_direction_degrees
+FROM today_forecasts
+WHERE today.highTemperatureF IS NOT NULL AND today.windSpeedMph IS NOT NULL
+  AND today.windDirectionDegrees IS NOT NULL
+"""

@@ -162,3 +162,29 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "quoteAll"}
     opts["emptyValue"] = ""
     return spark.read.schema(enriched.schema).options(**opts).csv(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_GAMELOG_LINES = """
+  SELECT line_id, source_file, line_no, regexp_replace(line, '\\r$', '') AS line,
+         len(string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '"[^"]*"', '', 'g'), ','))
+           AS field_count
+  FROM raw_lines WHERE source_file LIKE '%.txt'
+"""
+
+GAMELOG_FILE_COUNTS_SQL = f"""
+WITH l AS ({_GAMELOG_LINES})
+SELECT source_file,
+       count(*) FILTER (WHERE line <> '' AND field_count <= 161) AS row_count,
+       count(*) FILTER (WHERE line <> '' AND field_count > 161) AS rejected_count,
+       count(*) FILTER (WHERE line = '') AS blank_line_count
+FROM l GROUP BY source_file
+"""
+
+GAMELOG_REJECTS_SQL = f"""
+WITH l AS ({_GAMELOG_LINES})
+SELECT line_id, source_file, line_no, field_count::INTEGER AS field_count, line
+FROM l WHERE line <> '' AND field_count > 161
+"""
