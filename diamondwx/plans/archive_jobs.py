@@ -64,12 +64,22 @@ def weather_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return gaps(t.games, latest)
 
 
-def gameday_weather_build(spark: SparkSession, base_dir: str, write: bool = True) -> DataFrame:
+def require_no_gaps(gap_rows: DataFrame, sample: int = 5) -> None:
+    """Raise when any game site-day lacks archived weather, naming a few of them."""
+    found = gap_rows.orderBy("site_id", "date").limit(sample).collect()
+    if found:
+        listed = ", ".join(f"{r.site_id}/{r.date}" for r in found)
+        raise ValueError(f"game dates without archived weather, for example {listed}")
+
+
+def gameday_weather_build(spark: SparkSession, base_dir: str, write: bool = True,
+                          fail_on_gaps: bool = False) -> DataFrame:
     """Build the enriched one-row-per-game weather table from archive responses.
 
     Rejected responses go to a quarantine and site-days without weather to a gap
     table; the enriched rows are published as ``raw.gamedayweather_archive``.
-    The returned frame reads the published table back.
+    With ``fail_on_gaps`` a missing site-day is an error instead, raised before
+    anything is written.  The returned frame reads the published table back.
     """
     t = Tables(spark, base_dir)
     payloads = t.archive_payloads
@@ -77,6 +87,8 @@ def gameday_weather_build(spark: SparkSession, base_dir: str, write: bool = True
     if write:
         shared_dir(spark)
         latest = latest.checkpoint()
+    if fail_on_gaps:
+        require_no_gaps(gaps(t.games, latest))
     rows = lookup(t.games, latest).select("site_id", ymd_text(F.col("date")).alias("date"),
                                           *WEATHER_MEASURES)
     enriched = weather_enrich(rows)

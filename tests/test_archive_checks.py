@@ -42,3 +42,12 @@ def test_unnest_keeps_text_code_and_distinct_dates(spark):
     got = archive.daily_archive_unnest(payloads(spark)).collect()
     assert sorted((r.payload_id, r.date.isoformat(), r.weather_code) for r in got) == [
         (1, "2020-07-01", "3.0"), (1, "2020-07-02", "3.0")]
+
+
+def test_strict_build_names_missing_days(spark, odd):
+    import pytest
+
+    from diamondwx.plans import archive_jobs
+
+    with pytest.raises(ValueError, match="without archived weather"):
+        archive_jobs.gameday_weather_build(spark, odd, write=False, fail_on_gaps=True)
