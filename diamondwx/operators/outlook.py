@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from diamondwx.functions.codes import cardinal_to_degrees
 from diamondwx.functions.dates import local_date, parse_instant
 from diamondwx.functions.rounding import whole_even
-from diamondwx.sources.forecasts import is_daytime, with_periods
+from diamondwx.sources.forecasts import is_daytime, json_long, with_periods
 
 
 def indexed_periods(periods: Column) -> Column:
@@ -47,9 +47,9 @@ def forecast_outlook(daily_docs: DataFrame, days: int = 3) -> DataFrame:
                                                        lambda x: is_daytime(x["p"])), 1, days).alias("_days"))
     e = d.select("doc_id", "site_id", F.posexplode("_days").alias("_r", "x"))
     p, nxt = F.col("x.p"), F.col("x.next")
-    high = p["temperature"].try_cast("bigint")
+    high = json_long(p["temperature"])
     night_low = F.when(F.map_contains_key(nxt, "temperature"),
-                       nxt["temperature"].try_cast("bigint")).otherwise(high)
+                       json_long(nxt["temperature"])).otherwise(high)
     low = F.when(nxt.isNotNull() & ~is_daytime(nxt), night_low).otherwise(high)
     return e.select(
         "doc_id", "site_id", (F.col("_r") + 1).cast("int").alias("day_rank"),
@@ -93,7 +93,7 @@ def today_forecast_pick(daily_docs: DataFrame, sites: DataFrame,
         "doc_id", "site_id",
         p["startTime"].alias("forecast_date"), p["name"].alias("period_name"),
         p["shortForecast"].alias("summary"),
-        p["temperature"].try_cast("bigint").alias("high_temperature_f"),
+        json_long(p["temperature"]).alias("high_temperature_f"),
         wind_speed_mph(p["windSpeed"]).alias("wind_speed_mph"),
         p["windDirection"].alias("wind_direction_cardinal"),
         cardinal_to_degrees(p["windDirection"]).alias("wind_direction_degrees"),
