@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from diamondwx.functions.dates import parse_ymd, ymd_text
 from diamondwx.operators.enrich import weather_enrich
+from diamondwx.plans.sql_fragments import parse_date
 from diamondwx.session import shared_dir
 from diamondwx.sources import archive
 from diamondwx.sources.sinks import publish_table, write_quarantine
@@ -98,3 +99,78 @@ def gameday_weather_build(spark: SparkSession, base_dir: str, write: bool = True
     publish_table(spark, gaps(t.games, latest), "raw.weather_gaps")
     path = publish_table(spark, enriched, "raw.gamedayweather_archive")
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), reading the response bodies with DuckDB's JSON functions.
+
+_MEASURE_TYPES = {m: ("BIGINT" if m == "wind_direction_10m_dominant" else "DOUBLE")
+                  for m in WEATHER_MEASURES if m != "weather_code"}
+
+
+def _reason_sql() -> str:
+    short = " OR ".join(
+        f"json_type(b, '$.daily.{m}') IS DISTINCT FROM 'ARRAY' OR "
+        f"json_array_length(b, '$.daily.{m}') < json_array_length(b, '$.daily.time')"
+        for m in WEATHER_MEASURES)
+    return f"""
+    CASE WHEN NOT is_object THEN 'unparsable'
+         WHEN json_type(b, '$.daily') IS DISTINCT FROM 'OBJECT'
+           OR json_type(b, '$.daily.time') IS DISTINCT FROM 'ARRAY' THEN 'no_daily'
+         WHEN {short} THEN 'short_array' END"""
+
+
+_PAYLOADS_SQL = f"""
+  SELECT payload_id, site_id, fetched_at, is_object, b, {_reason_sql()} AS reason
+  FROM (SELECT payload_id, site_id, fetched_at,
+               coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS is_object,
+               CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body ELSE '{{}}' END AS b
+        FROM archive_payloads)
+"""
+
+ARCHIVE_PAYLOAD_CHECKS_SQL = f"""
+SELECT payload_id, site_id, reason FROM ({_PAYLOADS_SQL}) WHERE reason IS NOT NULL
+"""
+
+
+def _element(m: str) -> str:
+    path = f"'$.daily.{m}[' || i || ']'"
+    if m == "weather_code":
+        return f"nullif(json_extract(b, {path})::VARCHAR, 'null') AS weather_code"
+    return f"json_extract(b, {path})::{_MEASURE_TYPES[m]} AS {m}"
+
+
+DAILY_ARCHIVE_UNNEST_SQL = f"""
+WITH e AS (
+  SELECT payload_id, site_id, fetched_at, b, unnest(range(json_array_length(b, '$.daily.time')::BIGINT)) AS i
+  FROM ({_PAYLOADS_SQL}) WHERE reason IS NULL),
+v AS (
+  SELECT payload_id, site_id, fetched_at, i,
+         try_strptime(json_extract_string(b, '$.daily.time[' || i || ']'), '%Y-%m-%d')::DATE AS date,
+         {", ".join(_element(m) for m in WEATHER_MEASURES)}
+  FROM e)
+SELECT payload_id, site_id, fetched_at, date, {", ".join(WEATHER_MEASURES)}
+FROM v WHERE date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY payload_id, date ORDER BY i DESC) = 1
+"""
+
+DAILY_WEATHER_LATEST_SQL = f"""
+SELECT site_id, date, payload_id, {", ".join(WEATHER_MEASURES)}
+FROM ({DAILY_ARCHIVE_UNNEST_SQL})
+QUALIFY row_number() OVER (PARTITION BY site_id, date ORDER BY fetched_at DESC, payload_id DESC) = 1
+"""
+
+_GAME_DAYS_SQL = f"""
+  SELECT game_id, site_id, {parse_date('date')} AS date FROM games WHERE {parse_date('date')} IS NOT NULL
+"""
+
+GAME_DAY_WEATHER_LOOKUP_SQL = f"""
+SELECT g.game_id, g.site_id, g.date, {", ".join("w." + m for m in WEATHER_MEASURES)}
+FROM ({_GAME_DAYS_SQL}) g JOIN ({DAILY_WEATHER_LATEST_SQL}) w ON g.site_id = w.site_id AND g.date = w.date
+"""
+
+WEATHER_GAP_REPORT_SQL = f"""
+SELECT g.site_id, g.date, count(*) AS game_rows
+FROM ({_GAME_DAYS_SQL}) g ANTI JOIN ({DAILY_WEATHER_LATEST_SQL}) w ON g.site_id = w.site_id AND g.date = w.date
+GROUP BY g.site_id, g.date
+"""
