@@ -162,3 +162,91 @@ FROM today_forecasts
 WHERE today.highTemperatureF IS NOT NULL AND today.windSpeedMph IS NOT NULL
   AND today.windDirectionDegrees IS NOT NULL
 """
+
+_PERIODS_SQL = """
+WITH p AS (
+  SELECT doc_id, site_id, kind, body,
+         unnest(range(coalesce(json_array_length(body, '$.properties.periods'), 0)::BIGINT)) AS i
+  FROM forecast_docs WHERE json_valid(body)),
+e AS (SELECT doc_id, site_id, kind, i, json_extract(body, '$.properties.periods[' || i || ']') AS p FROM p)
+SELECT doc_id, site_id, kind, i::INTEGER AS position,
+       json_extract_string(p, '$.name') AS name,
+       json_extract_string(p, '$.startTime') AS start_time,
+       json_extract(p, '$.isDaytime')::BOOLEAN AS is_daytime,
+       json_extract(p, '$.isDaytime') IS NOT NULL AS is_daytime_given,
+       json_extract(p, '$.temperature')::BIGINT AS temperature,
+       json_extract(p, '$.probabilityOfPrecipitation.value')::DOUBLE AS rain_chance,
+       json_extract_string(p, '$.windSpeed') AS wind_speed,
+       json_extract_string(p, '$.windDirection') AS wind_direction,
+       json_extract_string(p, '$.shortForecast') AS short_forecast
+FROM e
+"""
+
+FORECAST_PERIODS_UNNEST_SQL = _PERIODS_SQL
+
+_DEGREES_SQL = ("CASE upper(trim(wind_direction)) WHEN 'N' THEN 0 WHEN 'NNE' THEN 22 WHEN 'NE' THEN 45 "
+                "WHEN 'ENE' THEN 68 WHEN 'E' THEN 90 WHEN 'ESE' THEN 112 WHEN 'SE' THEN 135 "
+                "WHEN 'SSE' THEN 158 WHEN 'S' THEN 180 WHEN 'SSW' THEN 202 WHEN 'SW' THEN 225 "
+                "WHEN 'WSW' THEN 248 WHEN 'W' THEN 270 WHEN 'WNW' THEN 292 WHEN 'NW' THEN 315 "
+                "WHEN 'NNW' THEN 338 END")
+
+FORECAST_WIND_NORMALIZE_SQL = f"""
+SELECT doc_id, position, wind_speed, wind_direction,
+       CASE WHEN len(regexp_extract_all(wind_speed, '[0-9]+')) > 0
+            THEN round_even(list_sum(list_transform(regexp_extract_all(wind_speed, '[0-9]+'), lambda x: x::BIGINT))
+                            / len(regexp_extract_all(wind_speed, '[0-9]+')), 0)::BIGINT END AS wind_speed_mph,
+       ({_DEGREES_SQL})::BIGINT AS wind_direction_degrees
+FROM ({_PERIODS_SQL})
+"""
+
+_FLAT_SQL = """
+SELECT obs_id, site_id, fetched_at,
+       regexp_replace(regexp_replace(json_extract_string(stations, '$.observationStations[0]'), '/+$', ''),
+                      '^.*/', '') AS station_id,
+       try_cast(json_extract_string(body, '$.properties.timestamp') AS TIMESTAMPTZ) AS observed_at,
+       json_extract_string(body, '$.properties.timestamp') AS observed_at_text,
+       json_extract_string(body, '$.properties.textDescription') AS text_description,
+       json_extract(body, '$.properties.temperature.value')::DOUBLE AS temperature_c,
+       json_extract(body, '$.properties.heatIndex.value')::DOUBLE AS heat_index_c,
+       json_extract(body, '$.properties.windChill.value')::DOUBLE AS wind_chill_c,
+       json_extract(body, '$.properties.relativeHumidity.value')::DOUBLE AS relative_humidity,
+       json_extract(body, '$.properties.windSpeed.value')::DOUBLE AS wind_speed_kmh,
+       json_extract(body, '$.properties.windDirection.value')::DOUBLE AS wind_direction_deg
+FROM observation_docs
+"""
+
+OBSERVATION_FLATTEN_SQL = _FLAT_SQL
+
+
+def _whole_f(c: str) -> str:
+    return f"round_even({c} * 9.0 / 5.0 + 32.0, 0)::BIGINT"
+
+
+_NORMALIZED_SQL = f"""
+SELECT obs_id, site_id, {_whole_f('temperature_c')} AS temperature_f, {_whole_f('heat_index_c')} AS heat_index_f,
+       {_whole_f('wind_chill_c')} AS wind_chill_f, round_even(relative_humidity, 0)::BIGINT AS humidity_percent,
+       round_even(wind_speed_kmh * 0.621371, 0)::BIGINT AS wind_speed_mph,
+       coalesce((['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'])[
+         ((round_even(wind_direction_deg / 45.0, 0)::BIGINT % 8 + 8) % 8) + 1], 'Variable')
+         AS wind_direction_cardinal
+FROM ({_FLAT_SQL})
+"""
+
+OBSERVATION_NORMALIZE_SQL = f"""
+SELECT obs_id, site_id, temperature_f, heat_index_f, wind_chill_f, humidity_percent, wind_speed_mph,
+       wind_direction_cardinal,
+       CASE WHEN wind_speed_mph IS NULL THEN 'Calm ' || wind_direction_cardinal
+            ELSE wind_speed_mph::VARCHAR || ' mph ' || wind_direction_cardinal END AS wind_label
+FROM ({_NORMALIZED_SQL})
+"""
+
+FEELS_LIKE_FILL_SQL = f"""
+WITH n AS ({_NORMALIZED_SQL}),
+f AS (SELECT obs_id, temperature_f, heat_index_f, wind_chill_f,
+             CASE WHEN heat_index_f IS NOT NULL AND heat_index_f <> 0 THEN heat_index_f
+                  WHEN wind_chill_f IS NOT NULL AND wind_chill_f <> 0 THEN wind_chill_f
+                  ELSE temperature_f END AS feels_like_f FROM n)
+SELECT obs_id, temperature_f, feels_like_f, coalesce(heat_index_f, feels_like_f) AS heat_index_f,
+       coalesce(wind_chill_f, feels_like_f) AS wind_chill_f
+FROM f
+"""
