@@ -250,3 +250,110 @@ SELECT obs_id, temperature_f, feels_like_f, coalesce(heat_index_f, feels_like_f)
        coalesce(wind_chill_f, feels_like_f) AS wind_chill_f
 FROM f
 """
+
+
+def _periods_of_docs(kind: str) -> str:
+    return f"""
+  SELECT doc_id, site_id, fetched_at, i, json_extract(body, '$.properties.periods[' || i || ']') AS p,
+         json_extract(body, '$.properties.periods[' || (i + 1) || ']') AS nxt
+  FROM (SELECT doc_id, site_id, fetched_at, body,
+               unnest(range(coalesce(json_array_length(body, '$.properties.periods'), 0)::BIGINT)) AS i
+        FROM forecast_docs WHERE kind = '{kind}' AND json_valid(body))
+"""
+
+
+def _daytime(p: str) -> str:
+    return f"coalesce(json_extract({p}, '$.isDaytime')::BOOLEAN, false)"
+
+
+_START = "json_extract_string(p, '$.startTime')"
+
+FORECAST_OUTLOOK_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY i) AS day_rank
+  FROM ({_periods_of_docs('daily')}) WHERE {_daytime('p')})
+SELECT doc_id, site_id, day_rank::INTEGER AS day_rank, i::INTEGER AS position,
+       CASE WHEN json_extract(p, '$.startTime') IS NULL THEN '' ELSE {_START} END AS date,
+       CASE WHEN try_cast({_START} AS TIMESTAMPTZ) IS NOT NULL
+                 AND try_strptime(left({_START}, 10), '%Y-%m-%d') IS NOT NULL
+            THEN strftime(try_strptime(left({_START}, 10), '%Y-%m-%d')::DATE, '%a')
+            WHEN json_extract(p, '$.name') IS NOT NULL THEN json_extract_string(p, '$.name')
+            ELSE 'Day' END AS label,
+       CASE WHEN json_extract(p, '$.shortForecast') IS NOT NULL THEN json_extract_string(p, '$.shortForecast')
+            ELSE 'Forecast unavailable' END AS summary,
+       json_extract(p, '$.temperature')::BIGINT AS high_f,
+       CASE WHEN nxt IS NOT NULL AND NOT {_daytime('nxt')} AND json_extract(nxt, '$.temperature') IS NOT NULL
+            THEN json_extract(nxt, '$.temperature')::BIGINT
+            ELSE json_extract(p, '$.temperature')::BIGINT END AS low_f
+FROM r WHERE day_rank <= 3
+"""
+
+TODAY_FORECAST_PICK_SQL = f"""
+WITH c AS (
+  SELECT e.doc_id, e.i, e.p,
+         ((try_cast({_START} AS TIMESTAMPTZ)) AT TIME ZONE s.timezone)::DATE
+           = (e.fetched_at AT TIME ZONE s.timezone)::DATE AS is_today
+  FROM ({_periods_of_docs('daily')}) e LEFT JOIN sites s USING (site_id)
+  WHERE {_daytime('e.p')}),
+pick AS (
+  SELECT doc_id, p FROM c
+  QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY coalesce(is_today, false) DESC, i) = 1),
+w AS (
+  SELECT d.doc_id, d.site_id, json_extract_string(pick.p, '$.startTime') AS forecast_date,
+         json_extract_string(pick.p, '$.name') AS period_name,
+         json_extract_string(pick.p, '$.shortForecast') AS summary,
+         json_extract(pick.p, '$.temperature')::BIGINT AS high_temperature_f,
+         json_extract_string(pick.p, '$.windSpeed') AS wind_speed,
+         json_extract_string(pick.p, '$.windDirection') AS wind_direction
+  FROM (SELECT doc_id, site_id FROM forecast_docs WHERE kind = 'daily') d LEFT JOIN pick USING (doc_id))
+SELECT doc_id, site_id, forecast_date, period_name, summary, high_temperature_f,
+       CASE WHEN len(regexp_extract_all(wind_speed, '[0-9]+')) > 0
+            THEN round_even(list_sum(list_transform(regexp_extract_all(wind_speed, '[0-9]+'), lambda x: x::BIGINT))
+                            / len(regexp_extract_all(wind_speed, '[0-9]+')), 0)::BIGINT END AS wind_speed_mph,
+       wind_direction AS wind_direction_cardinal,
+       ({_DEGREES_SQL})::BIGINT AS wind_direction_degrees
+FROM w
+"""
+
+_CURRENT_SQL = f"""
+WITH o AS (
+  SELECT f.*, n.temperature_f, n.heat_index_f, n.wind_chill_f, n.humidity_percent, n.wind_speed_mph,
+         n.wind_direction_cardinal, n.wind_label
+  FROM ({_FLAT_SQL}) f JOIN ({OBSERVATION_NORMALIZE_SQL}) n USING (obs_id)),
+h AS (
+  SELECT site_id, fetched_at,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.properties.periods[0]') END AS p0
+  FROM forecast_docs WHERE kind = 'hourly'
+  QUALIFY row_number() OVER (PARTITION BY site_id, fetched_at ORDER BY doc_id DESC) = 1),
+j AS (
+  SELECT o.*, coalesce(round_even(json_extract(h.p0, '$.probabilityOfPrecipitation.value')::DOUBLE, 0)::BIGINT, 0)
+           AS rain_chance_percent,
+         json_extract_string(h.p0, '$.shortForecast') AS next_short
+  FROM o ASOF LEFT JOIN h ON o.site_id = h.site_id AND o.fetched_at >= h.fetched_at),
+f AS (
+  SELECT *, CASE WHEN heat_index_f IS NOT NULL AND heat_index_f <> 0 THEN heat_index_f
+                 WHEN wind_chill_f IS NOT NULL AND wind_chill_f <> 0 THEN wind_chill_f
+                 ELSE temperature_f END AS feels_like_f,
+            100 - CASE WHEN temperature_f < 45 OR temperature_f > 90 THEN 30
+                       WHEN temperature_f < 55 OR temperature_f > 84 THEN 15 ELSE 0 END
+                - CASE WHEN humidity_percent > 80 THEN 20 WHEN humidity_percent > 65 THEN 10 ELSE 0 END
+                - CASE WHEN rain_chance_percent > 60 THEN 25 WHEN rain_chance_percent > 30 THEN 10 ELSE 0 END
+              AS score
+  FROM j)
+SELECT obs_id, site_id, observed_at_text AS updated_at,
+       CASE WHEN text_description IS NOT NULL AND text_description <> '' THEN text_description
+            ELSE next_short END AS summary,
+       temperature_f, feels_like_f, coalesce(heat_index_f, feels_like_f) AS heat_index_f,
+       coalesce(wind_chill_f, feels_like_f) AS wind_chill_f, humidity_percent, rain_chance_percent,
+       CASE WHEN temperature_f IS NULL OR humidity_percent IS NULL OR rain_chance_percent IS NULL THEN 'Fair'
+            WHEN score >= 85 THEN 'Excellent' WHEN score >= 65 THEN 'Good' WHEN score >= 45 THEN 'Fair'
+            ELSE 'Rough' END AS comfort,
+       wind_speed_mph, wind_direction_cardinal, wind_label
+FROM f
+"""
+
+CURRENT_CONDITIONS_SQL = _CURRENT_SQL
+
+COMFORT_RATING_SQL = f"""
+SELECT obs_id, temperature_f, humidity_percent, rain_chance_percent, comfort FROM ({_CURRENT_SQL})
+"""
