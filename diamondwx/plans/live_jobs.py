@@ -12,7 +12,10 @@ from diamondwx.operators import conditions as cond
 from diamondwx.operators import history as hist
 from diamondwx.operators import outlook
 from diamondwx.operators import similarity as sim
-from diamondwx.plans.weather_jobs import enriched_weather
+from diamondwx.plans.game_jobs import GAME_AVERAGES_MONTHLY_SQL
+from diamondwx.plans.similarity_jobs import SIMILAR_GAMES_SUMMARY_SQL
+from diamondwx.plans.sql_fragments import parse_date
+from diamondwx.plans.weather_jobs import WEATHER_AVERAGES_MONTHLY_SQL, enriched_weather
 from diamondwx.sources import forecasts, observations
 from diamondwx.sources.sinks import write_quarantine
 from diamondwx.sources.tables import Tables
@@ -357,3 +360,56 @@ CURRENT_CONDITIONS_SQL = _CURRENT_SQL
 COMFORT_RATING_SQL = f"""
 SELECT obs_id, temperature_f, humidity_percent, rain_chance_percent, comfort FROM ({_CURRENT_SQL})
 """
+
+
+def _fixed1(x: str) -> str:
+    """One decimal from the exact binary value, exact ties away from zero."""
+    return (f"(CASE WHEN ({x}) * 4 = floor(({x}) * 4) AND floor(({x}) * 4)::BIGINT % 2 <> 0 "
+            f"THEN round({x}, 1) ELSE printf('%.1f', ({x})::DOUBLE)::DOUBLE END)")
+
+
+MONTH_BASELINE_LOOKUP_SQL = f"""
+WITH o AS (
+  SELECT f.obs_id, f.site_id,
+         month(coalesce(f.observed_at, f.fetched_at) AT TIME ZONE coalesce(s.timezone, 'UTC'))::INTEGER
+           AS month_number
+  FROM ({_FLAT_SQL}) f LEFT JOIN sites s USING (site_id)),
+w AS ({WEATHER_AVERAGES_MONTHLY_SQL}),
+g AS ({GAME_AVERAGES_MONTHLY_SQL})
+SELECT o.obs_id, o.site_id, o.month_number, w.temperature AS weather_temperature, g.avg_runs AS game_runs,
+       g.avg_home_runs AS game_home_runs, g.avg_game_time_minutes AS game_time_minutes
+FROM o LEFT JOIN w ON o.site_id = w.site_id AND o.month_number = w.month_number
+       LEFT JOIN g ON o.site_id = g.site_id AND o.month_number = g.month_number
+"""
+
+TEMPERATURE_VS_BASELINE_SQL = f"""
+WITH x AS (
+  SELECT n.obs_id, n.site_id, n.temperature_f, b.weather_temperature AS monthly_temperature,
+         {_fixed1('n.temperature_f - b.weather_temperature')} AS d
+  FROM ({OBSERVATION_NORMALIZE_SQL}) n JOIN ({MONTH_BASELINE_LOOKUP_SQL}) b ON n.obs_id = b.obs_id)
+SELECT obs_id, site_id, temperature_f, monthly_temperature, d AS difference,
+       CASE WHEN d IS NULL THEN NULL WHEN d >= 0 THEN 'above' ELSE 'below' END AS direction,
+       abs(floor(d + 0.5))::BIGINT AS magnitude_degrees
+FROM x
+"""
+
+
+def _versus(name: str, sim: str, mon: str) -> str:
+    ok = f"s.matched_game_count > 0 AND s.{sim} IS NOT NULL AND g.{mon} IS NOT NULL"
+    return (f"CASE WHEN {ok} THEN {_fixed1(f'abs(s.{sim} - g.{mon})')} END AS {name}_difference, "
+            f"CASE WHEN {ok} THEN CASE WHEN s.{sim} - g.{mon} >= 0 THEN 'above' ELSE 'below' END END "
+            f"AS {name}_direction")
+
+
+SIMILAR_VS_BASELINE_SQL = f"""
+WITH s AS ({SIMILAR_GAMES_SUMMARY_SQL}),
+m AS (SELECT forecast_id, month({parse_date("left(today.forecastDate, 10)")})::INTEGER AS month_number
+      FROM today_forecasts),
+g AS ({GAME_AVERAGES_MONTHLY_SQL})
+SELECT s.forecast_id, s.site_id, m.month_number,
+       {_versus("runs", "avg_runs", "avg_runs")},
+       {_versus("home_runs", "avg_home_runs", "avg_home_runs")},
+       {_versus("minutes", "avg_game_time_minutes", "avg_game_time_minutes")}
+FROM s JOIN m ON s.forecast_id = m.forecast_id
+       LEFT JOIN g ON s.site_id = g.site_id AND m.month_number = g.month_number
+"""
