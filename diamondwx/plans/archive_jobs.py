@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from diamondwx.functions.dates import parse_ymd, ymd_text
 from diamondwx.operators.enrich import weather_enrich
 from diamondwx.plans.sql_fragments import parse_date
+from diamondwx.plans.weather_jobs import enriched_select_sql
 from diamondwx.session import shared_dir
 from diamondwx.sources import archive
 from diamondwx.sources.sinks import publish_table, write_quarantine
@@ -174,3 +175,6 @@ SELECT g.site_id, g.date, count(*) AS game_rows
 FROM ({_GAME_DAYS_SQL}) g ANTI JOIN ({DAILY_WEATHER_LATEST_SQL}) w ON g.site_id = w.site_id AND g.date = w.date
 GROUP BY g.site_id, g.date
 """
+
+GAMEDAY_WEATHER_BUILD_SQL = enriched_select_sql(
+    "strftime(date, '%Y/%m/%d')", f"({GAME_DAY_WEATHER_LOOKUP_SQL})", code_is_text=True)

@@ -17,7 +17,8 @@ from diamondwx.operators.enrich import weather_enrich
 from diamondwx.operators.loading import coerce_loaded
 from diamondwx.operators.roles import SCORED_ROLES, detect_roles
 from diamondwx.plans.game_jobs import earliest_joined_rows
-from diamondwx.plans.weather_jobs import enriched_weather
+from diamondwx.plans.sql_fragments import parse_date
+from diamondwx.plans.weather_jobs import WEATHER_ENRICH_SQL, enriched_weather
 from diamondwx.sources import landing
 from diamondwx.sources.sinks import (CSV_OPTIONS, ensure_namespaces, publish_table, write_csv,
                                      write_quarantine)
@@ -188,3 +189,20 @@ WITH l AS ({_GAMELOG_LINES})
 SELECT line_id, source_file, line_no, field_count::INTEGER AS field_count, line
 FROM l WHERE line <> '' AND field_count > 161
 """
+
+CSV_EXPORT_SQL = WEATHER_ENRICH_SQL
+
+INIT_LOAD_SQL = """
+SELECT 'raw.gamestats' AS table_name, count(*) AS row_count FROM games
+UNION ALL
+SELECT 'raw.gamedayweather', count(*) FROM raw_lines
+WHERE source_file LIKE '%.csv' AND line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''
+  AND source_file IN (SELECT source_file FROM raw_lines WHERE source_file LIKE '%.csv' AND line_no = 1)
+"""
+
+TABLE_MATERIALIZE_SQL = f"""
+SELECT 'main.ball_averages' AS table_name, count(DISTINCT site_id) AS row_count FROM games
+UNION ALL
+SELECT 'main.ball_averages_monthly', count(*) FROM (
+  SELECT DISTINCT site_id, month({parse_date('date')}) FROM games WHERE {parse_date('date')} IS NOT NULL)
+"""

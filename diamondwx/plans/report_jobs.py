@@ -20,7 +20,9 @@ from diamondwx.operators import outlook
 from diamondwx.operators import reports as rep
 from diamondwx.operators import similarity as sim
 from diamondwx.operators.roles import detect_roles
+from diamondwx.plans import live_jobs
 from diamondwx.plans.live_jobs import daily_docs
+from diamondwx.plans.sql_fragments import MATCH_PREDICATE, history_sql, round_even
 from diamondwx.functions.dates import date_start_instant, parse_ymd
 from diamondwx.plans.load_jobs import rank_tables, ranking_candidates, table_materialize
 from diamondwx.plans.weather_jobs import enriched_weather
@@ -213,3 +215,37 @@ def forecast_to_similar_games(spark: SparkSession, base_dir: str, as_of=None, wr
     write_json_documents(spark, doc, "analytics.similarity_by_document")
     path = publish_table(spark, out, "analytics.forecast_similar_games")
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the flat results.
+
+_LATEST_DAILY_SQL = """
+  SELECT site_id, doc_id FROM forecast_docs WHERE kind = 'daily'
+  QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY fetched_at DESC, doc_id DESC) = 1
+"""
+
+_LATEST_OBS_SQL = f"""
+  SELECT site_id, obs_id FROM ({live_jobs.OBSERVATION_FLATTEN_SQL})
+  QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY observed_at DESC NULLS LAST, obs_id DESC) = 1
+"""
+
+WEATHER_REFRESH_SQL = f"""
+SELECT coalesce(o.site_id, d.site_id) AS site_id, o.obs_id, d.doc_id
+FROM ({_LATEST_OBS_SQL}) o FULL JOIN ({_LATEST_DAILY_SQL}) d ON o.site_id = d.site_id
+"""
+
+FORECAST_TO_SIMILAR_GAMES_SQL = f"""
+WITH t AS (
+  SELECT doc_id, site_id, high_temperature_f AS T, wind_speed_mph AS W, wind_direction_degrees AS D
+  FROM ({live_jobs.TODAY_FORECAST_PICK_SQL})
+  WHERE high_temperature_f IS NOT NULL AND wind_speed_mph IS NOT NULL AND wind_direction_degrees IS NOT NULL),
+h AS ({history_sql()})
+SELECT t.doc_id, t.site_id, t.T AS high_temperature_f, t.W AS wind_speed_mph, t.D AS wind_direction_degrees,
+       count(h.game_id) AS matched_game_count,
+       {round_even('avg(h.total_runs)', 2)} AS avg_runs,
+       {round_even('avg(h.total_home_runs)', 2)} AS avg_home_runs,
+       {round_even('avg(h.game_time_minutes)', 2)} AS avg_game_time_minutes
+FROM t LEFT JOIN h ON h.site_id = t.site_id AND {MATCH_PREDICATE}
+GROUP BY ALL
+"""

@@ -149,23 +149,26 @@ WEATHER_UNITS_CONVERT_SQL = (
     + " FROM gameday_weather")
 
 
-def _enriched_select(date_expr: str = "date") -> str:
+def enriched_select_sql(date_expr: str = "date", source: str = "gameday_weather", code_is_text: bool = False) -> str:
+    """Enriched weather columns over ``source``; a text weather code matches as text."""
     parts = ["site_id", f"{date_expr} AS date"]
+    desc = _DESC_SQL.replace("WHERE code = weather_code", "WHERE code::VARCHAR = weather_code") \
+        if code_is_text else _DESC_SQL
     for c in _MEASURES:
         parts.append(c)
         if c == "weather_code":
-            parts.append(f"{_DESC_SQL} AS weather_code_description")
+            parts.append(f"{desc} AS weather_code_description")
         elif c in _UNITS:
             suf, fn = _UNITS[c]
             parts.append(f"{fn(c)} AS {c}{suf}")
         elif c == "wind_direction_10m_dominant":
             parts.append(f"{_COMPASS_SQL} AS {c}_cardinal")
             parts.append(f"{_FIELD_SQL} AS {c}_baseball")
-    return "SELECT " + ", ".join(parts) + " FROM gameday_weather"
+    return "SELECT " + ", ".join(parts) + f" FROM {source}"
 
 
-WEATHER_ENRICH_SQL = _enriched_select()
-_ROWS = f"({_enriched_select(parse_date('date'))})"
+WEATHER_ENRICH_SQL = enriched_select_sql()
+_ROWS = f"({enriched_select_sql(parse_date('date'))})"
 
 
 def _mean_sql(c: str) -> str:
