@@ -206,3 +206,25 @@ UNION ALL
 SELECT 'main.ball_averages_monthly', count(*) FROM (
   SELECT DISTINCT site_id, month({parse_date('date')}) FROM games WHERE {parse_date('date')} IS NOT NULL)
 """
+
+# Detected roles follow from the schemas: the enriched weather table has all four,
+# the game table only a date, the baseline tables none.
+SOURCE_TABLE_RANKING_SQL = f"""
+WITH c AS (
+  SELECT 'raw.gamestats' AS table_name, (SELECT count(*) FROM games) AS row_count, 'date' AS date_column,
+         NULL::VARCHAR AS temperature_column, NULL::VARCHAR AS wind_speed_column,
+         NULL::VARCHAR AS precipitation_column, 1 AS roles, 0 AS ns
+  UNION ALL
+  SELECT 'raw.gamedayweather', (SELECT count(*) FROM gameday_weather), 'date', 'temperature_2m_mean_fahrenheit',
+         'windspeed_10m_max_mph', 'precipitation_sum_inches', 4, 0
+  UNION ALL
+  SELECT 'main.ball_averages', (SELECT count(DISTINCT site_id) FROM games), NULL, NULL, NULL, NULL, 0, 2
+  UNION ALL
+  SELECT 'main.ball_averages_monthly',
+         (SELECT count(*) FROM (SELECT DISTINCT site_id, month({parse_date('date')}) FROM games
+                                WHERE {parse_date('date')} IS NOT NULL)), NULL, NULL, NULL, NULL, 0, 2)
+SELECT table_name, row_count, date_column, temperature_column, wind_speed_column, precipitation_column,
+       (10 * roles + least(row_count, 9))::BIGINT AS score,
+       (row_number() OVER (ORDER BY 10 * roles + least(row_count, 9) DESC, ns, table_name))::INTEGER AS rank
+FROM c
+"""
