@@ -31,6 +31,8 @@ HISTORY = [
     (7, 0.0, 0.0, 338), (7, 0.0, 0.0, 337), (7, 0.0, 0.0, 360), (7, -5.0, 5.0, 22),
     (7, 60.0, 10.0, -200), (7, 60.0, 10.0, 720), (7, 60.0, None, 180), (7, None, 10.0, 180),
     (8, 90.0, 30.0, 10), (8, 95.0, 25.0, 328), (8, 90.0, 30.0, 327), (7, 90.0, 30.0, 350),
+    (7, 42.1, 8.0, 202), (7, 41.9, 8.0, 202), (7, 51.9, 3.0, 190), (7, -5.1, 4.9, 0), (7, -0.1, 0.1, 21),
+    (7, 60.0, 15.0, 180), (7, 60.0, 15.1, 180), (7, 55.0, 5.0, 158),
 ]
 
 
@@ -87,3 +89,17 @@ def test_all_parks_equal_single_park_runs(spark, sf01):
         assert {tuple(r) for r in one.collect()} == {tuple(r) for r in only(full).collect()}
         one_recent = sim.similar_games_recent(only(targets), only(t.games), only(t.gameday_weather))
         assert {tuple(r) for r in one_recent.collect()} == {tuple(r) for r in only(recent).collect()}
+
+
+def test_whole_unit_buckets_equal_exact_matching(spark):
+    t, h = frames(spark)
+    profile = h.select("*", F.lit(1).cast("long").alias("rows"), F.lit(1).cast("long").alias("runs_sum"),
+                       F.lit(1).cast("long").alias("runs_n"), F.lit(0).cast("long").alias("hr_sum"),
+                       F.lit(1).cast("long").alias("hr_n"), F.lit(0).cast("long").alias("min_sum"),
+                       F.lit(1).cast("long").alias("min_n"))
+    for tol in (sim.DEFAULT_TOLERANCE, sim.Tolerance(0.0, 0.0, 0.0), sim.Tolerance(3.0, 2.0, 10.0),
+                sim.Tolerance(2.5, 1.5, 22.0)):
+        got = {r.forecast_id: r.matched_game_count for r in sim.summarise_matches(t, profile, tol).collect()}
+        pairs = naive(TARGETS, HISTORY, tol)
+        want = {tid: sum(1 for p in pairs if p[0] == tid) for tid, *_ in TARGETS}
+        assert got == want, tol
