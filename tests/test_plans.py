@@ -27,3 +27,31 @@ def test_document_jobs_have_no_python(spark, sf01):
                 weather_jobs.weather_enrich):
         p = plan(job(spark, sf01))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_no_job_plans_python_or_pair_explosion(spark, sf01):
+    import inspect
+
+    from diamondwx.plans import archive_jobs, game_jobs, load_jobs, report_jobs, stream_jobs
+    writing = {"archive_payload_checks", "gamelog_rejects", "weather_csv_load", "gamestats_load", "init_load",
+               "table_materialize", "csv_export", "gameday_weather_build", "forecast_targets_load",
+               "weather_refresh", "game_averages_report", "gamelog_schema"}
+    modules = (archive_jobs, game_jobs, live_jobs, load_jobs, report_jobs, similarity_jobs, weather_jobs)
+    checked = 0
+    for module in modules:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ != module.__name__ or name.startswith("_") or params[:2] != ["spark", "base_dir"]:
+                continue
+            kwargs = {"write": False} if "write" in params else {}
+            if name in writing and not kwargs:
+                continue
+            df = fn(spark, sf01, **kwargs)
+            if not hasattr(df, "_jdf"):
+                continue
+            p = plan(df)
+            for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+                assert bad not in p, (name, bad)
+            checked += 1
+    assert checked >= 40
+    assert stream_jobs.today_forecast_stream.__doc__
