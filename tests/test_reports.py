@@ -73,3 +73,26 @@ def test_forecast_to_similar_games_equals_composition(spark, odd):
         F.col("high_temperature_f").isNotNull() & F.col("wind_speed_mph").isNotNull()
         & F.col("wind_direction_degrees").isNotNull())
     assert set(got) == {r.doc_id for r in picks.collect()}
+
+
+def test_baseline_documents_agree_with_baselines(spark, odd):
+    from diamondwx.plans import game_jobs
+
+    wdoc = {r.site_id: r for r in report_jobs.weather_averages_report(spark, odd, as_of=AS_OF).collect()}
+    overall = {r.site_id: r for r in weather_jobs.weather_averages_overall(spark, odd).collect()}
+    monthly = {}
+    for r in weather_jobs.weather_averages_monthly(spark, odd).collect():
+        monthly.setdefault(r.site_id, []).append((r.month_number, r.month, r.temperature, r.record_count))
+    assert wdoc.keys() == overall.keys()
+    for site, d in wdoc.items():
+        assert d.metrics.all_days.temperature == overall[site].temperature
+        assert [(m.month_number, m.month, m.averages.temperature, m.record_count)
+                for m in d.metrics.by_month] == sorted(monthly[site])
+
+    gdoc = {r.site_id: r for r in report_jobs.game_averages_report(spark, odd, as_of=AS_OF).collect()}
+    games = {r.site_id: r for r in game_jobs.game_averages_overall(spark, odd).collect()}
+    assert gdoc.keys() == games.keys()
+    for site, d in gdoc.items():
+        assert d.metrics.all_games.game_count == games[site].game_count
+        assert d.metrics.all_games.averages.runs == games[site].avg_runs
+        assert [m.month_number for m in d.metrics.by_month] == sorted(m.month_number for m in d.metrics.by_month)
