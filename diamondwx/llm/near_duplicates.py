@@ -4,7 +4,8 @@ Two documents can only be similar if the rarest of their shingles, a short prefi
 have one in common. Documents are listed under their prefix shingles; those listed together are
 candidates if length, position and a sketch of their sets allow the similarity, and the sets
 themselves decide. Only groups are wanted, so pairs inside a known group are never compared:
-long lists are first compared in small random blocks, then in larger ones between groups only.
+listed sets first meet one of their number, which joins most groups; then all sets meet in small
+random blocks of their lists, and in larger and larger ones, between groups only.
 """
 
 from __future__ import annotations
@@ -27,10 +28,15 @@ BLOCK_BYTES = 4_000_000
 FREQUENT = 1 << 17
 #: A shingle counts towards the frequent ones where a block of texts has it so often.
 LOCAL_REPEATS = 4
-SKETCH_LONGS = 8
+SKETCH_LONGS = 4
 #: Bytes kept of each hash when sets are compared.
 HASH_BYTES = 5
-FIRST_BLOCK, BLOCK_GROWTH = 8, 16
+#: Sizes of the blocks in which listed sets meet one of their number, and then each other.
+STAR_BLOCK, FIRST_BLOCK, BLOCK_GROWTH = 64, 8, 16
+#: Sets compared with another one in a task at a time.
+COMPARED_TOGETHER = 64
+#: Slots of document ids by which texts are left out before the others are shuffled.
+ID_SLOTS = 1 << 20
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -58,7 +64,7 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether each of 512 slots holds an odd number of shingles: sets differ by at least as many as slots do."""
+    """Whether each of 256 slots holds an odd number of shingles: sets differ by at least as many as slots do."""
     slots = 64 * SKETCH_LONGS
     odd = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
@@ -129,9 +135,9 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _postings(distinct: DataFrame) -> DataFrame:
     """Each prefix shingle that several sets have, with those sets and the shingle's place in each."""
-    listed = distinct.select("node", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    listed = distinct.select("node", F.posexplode("prefix").alias("place", "shingle"))
     shared = listed.groupBy("shingle").agg(F.count("*").alias("listed")).where("listed > 1")
-    return listed.join(shared, "shingle").join(distinct.select("node", "sketch"), "node")
+    return listed.join(shared, "shingle").join(distinct.select("node", "n_shingles", "sketch"), "node")
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -153,8 +159,9 @@ def _may_be_similar(percent: int) -> Column:
 def _candidates(postings: DataFrame, groups: DataFrame | None, block_size: int, percent: int) -> DataFrame:
     """Pairs of sets in one block of a list that may be similar and aren't in one group yet.
 
-    Pairs within the largest group of a block are skipped as a whole, so a list that is one
-    group but for a few sets costs those few times its length.
+    Without groups, each set of a block is paired with one of them. With groups, each is paired
+    with all others outside its own, but pairs within the largest group of a block are skipped
+    as a whole: a list that is one group but for a few sets costs those few times its length.
     """
     block = F.pmod(F.xxhash64("node", F.lit(block_size)), F.ceil(F.col("listed") / block_size))
     members = postings.withColumn("block", block)
@@ -168,63 +175,89 @@ def _candidates(postings: DataFrame, groups: DataFrame | None, block_size: int,
         )
     main = (
         members.groupBy("shingle", "block")
-        .agg(F.max(F.struct("members", "label")).alias("main"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .agg(
+            F.max(F.struct("members", "label")).alias("main"), F.min("label").alias("low"), F.max("label").alias("high")
+        )
         .where("low != high")
         .select("shingle", "block", F.col("main.label").alias("main"))
     )
     members = members.join(main, ["shingle", "block"])
-    others = members.where("label != main")
-    pairs = others.alias("a").join(
+    paired = "b.label = b.main" if groups is None else "(b.label = b.main or a.node < b.node)"
+    pairs = members.where("label != main").alias("a").join(
         members.alias("b"),
-        F.expr("a.shingle = b.shingle and a.block = b.block and a.label != b.label")
-        & F.expr("b.label = b.main or a.node < b.node")
+        F.expr(f"a.shingle = b.shingle and a.block = b.block and a.label != b.label and {paired}")
         & _may_be_similar(percent),
     )
-    return pairs.select(F.expr("least(a.node, b.node) as a"), F.expr("greatest(a.node, b.node) as b")).distinct()
+    hub, other = ("b.node", "a.node") if groups is None else ("a.node", "b.node")
+    return pairs.select(F.col(hub).alias("hub"), F.col(other).alias("other")).distinct()
+
+
+def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join wanted documents' texts by doc_id.
+
+    Slots of the wanted ids, a table of bounded size, leave out most other texts beforehand.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
+    return documents.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot").join(wanted, "doc_id")
+
+
+def _pack(shingles: np.ndarray) -> bytes:
+    hashes = (shingles >> np.uint64(64 - 8 * HASH_BYTES)).view(np.uint8).reshape(-1, 8)
+    return hashes[:, :HASH_BYTES].tobytes()
+
+
+def _unpack(raw: bytes) -> np.ndarray:
+    hashes = np.zeros((len(raw) // HASH_BYTES, 8), np.uint8)
+    hashes[:, :HASH_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, HASH_BYTES)
+    return hashes.view(np.uint64).ravel()
 
 
 def _similar(documents: DataFrame, distinct: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-    ends = F.explode(F.array("a", "b"))
-    wanted = (
-        pairs.select(ends.alias("node"), F.struct("a", "b").alias("pair"))
-        .groupBy("node")
-        .agg(F.collect_list("pair").alias("pairs"))
-        .join(distinct.select("node", "doc_id"), "node")
+    """The pairs whose whole shingle sets are similar enough.
+
+    Each hub's set is sent once to every task that compares others with it.
+    """
+    parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
+    dealt = pairs.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("other"), F.col("parts")))
+    hubs = dealt.select(F.col("hub").alias("node"), "hub", "part", F.lit(0).alias("turn")).distinct()
+    others = dealt.select(F.col("other").alias("node"), "hub", "part", F.lit(1).alias("turn"))
+    uses = F.collect_list(F.struct("hub", "part", "turn")).alias("uses")
+    wanted = stored(
+        hubs.unionByName(others).groupBy("node").agg(uses).join(distinct.select("node", "doc_id"), "node"), "wanted"
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, "text", BLOCK_BYTES):
             own = shingle_sets(block.column("text"), words)
-            for shingles, node, pairs in zip(own, block.column("node").to_pylist(), block.column("pairs")):
-                if len(shingles) and set_id(shingles) == node:
-                    a, b = pairs.values.flatten()
-                    raw = np.sort(shingles >> np.uint64(64 - 8 * HASH_BYTES)).view(np.uint8).reshape(-1, 8)
-                    packed = pa.array([raw[:, :HASH_BYTES].tobytes()], pa.binary())
-                    yield pa.RecordBatch.from_arrays(
-                        [a, b, packed.take(pa.array(np.zeros(len(a), np.int64)))], ["a", "b", "shingles"]
-                    )
-
-    def unpacked(raw: bytes) -> np.ndarray:
-        hashes = np.zeros((len(raw) // HASH_BYTES, 8), np.uint8)
-        hashes[:, :HASH_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, HASH_BYTES)
-        return hashes.view(np.uint64).ravel()
+            for shingles, node, uses in zip(own, block.column("node"), block.column("uses")):
+                if len(shingles) and set_id(shingles) == node.as_py():
+                    hub, part, turn = uses.values.flatten()
+                    same = pa.array(np.zeros(len(hub), np.int64))
+                    columns = [hub, part, turn, pa.array([node.as_py()]).take(same)]
+                    packed = pa.array([_pack(shingles)], pa.large_binary()).take(same).cast(pa.binary())
+                    yield pa.RecordBatch.from_arrays([*columns, packed], ["hub", "part", "turn", "node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, shingles = None, np.zeros(0, np.uint64)
         for batch in batches:
             similar = []
-            for both in batch.column("sets"):
-                first, second = (unpacked(raw.as_buffer()) for raw in (both.values[0], both.values[len(both) - 1]))
-                common = len(np.intersect1d(first, second, assume_unique=True))
-                similar.append(100 * common >= percent * (len(first) + len(second) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            hubs, turns = (batch.column(name).to_pylist() for name in ("hub", "turn"))
+            for own, turn, raw in zip(hubs, turns, batch.column("shingles")):
+                found = _unpack(raw.as_buffer())
+                if turn == 0:
+                    hub, shingles = own, found
+                common = len(np.intersect1d(shingles, found)) if turn and own == hub else 0
+                similar.append(turn == 1 and 100 * common >= percent * (len(shingles) + len(found) - common))
+            yield batch.select(["hub", "node"]).filter(pa.array(similar, pa.bool_()))
 
-    texts = documents.join(wanted, "doc_id").select("node", "pairs", "text")
     return (
-        texts.mapInArrow(sets, "a long, b long, shingles binary")
-        .groupBy("a", "b")
-        .agg(F.collect_list("shingles").alias("sets"))
-        .mapInArrow(compare, "a long, b long")
+        _texts_of(documents, wanted)
+        .select("node", "uses", "text")
+        .mapInArrow(sets, "hub long, part long, turn int, node long, shingles binary")
+        .repartition("hub", "part")
+        .sortWithinPartitions("hub", "part", "turn")
+        .mapInArrow(compare, "hub long, node long")
     )
 
 
@@ -254,16 +287,19 @@ def near_duplicate_groups(
     postings = stored(_postings(distinct), "postings")
     longest = postings.agg(F.max("listed")).first()[0] or 0
 
-    groups, block_size, compared = None, FIRST_BLOCK, 1
+    groups, block_size, compared = None, STAR_BLOCK, 1
     while compared < longest:
         pairs = stored(_candidates(postings.where(F.col("listed") > compared), groups, block_size, percent), "pairs")
-        links = _similar(narrow, distinct, pairs, shingle_words, percent).toDF("node", "label")
+        links = _similar(narrow, distinct, pairs, shingle_words, percent).toDF("label", "node")
         known = links if groups is None else links.unionByName(groups.select("node", "label"))
         labels = connected_components(known)
         sizes = labels.groupBy("label").agg((F.count("*") + 1).cast("int").alias("members"))
         members = labels.unionByName(sizes.select(F.col("label").alias("node"), "label"))
+        if groups is None:
+            block_size = FIRST_BLOCK
+        else:
+            compared, block_size = block_size, block_size * BLOCK_GROWTH
         groups = stored(members.join(sizes, "label").select("node", "label", "members"), "groups")
-        compared, block_size = block_size, block_size * BLOCK_GROWTH
 
     found = distinct.select("node", "doc_id")
     if groups is not None:
