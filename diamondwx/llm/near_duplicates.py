@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ BLOCK_BYTES = 4_000_000
 FREQUENT = 1 << 17
 #: A shingle counts towards the frequent ones where a block of texts has it so often.
 LOCAL_REPEATS = 4
-SKETCH_LONGS = 4
+#: Length of a set's sketch, and of the folded one that each listing of the set carries.
+SKETCH_LONGS, SHORT_SKETCH_LONGS = 32, 4
 #: Bytes kept of each hash when sets are compared.
 HASH_BYTES = 5
 #: Sizes of the blocks in which listed sets meet one of their number, and then each other.
@@ -64,7 +66,7 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether each of 256 slots holds an odd number of shingles: sets differ by at least as many as slots do."""
+    """Whether each of 2048 slots holds an odd number of shingles: sets differ by at least as many as slots do."""
     slots = 64 * SKETCH_LONGS
     odd = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
@@ -133,11 +135,23 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+def _short_sketch() -> Column:
+    """The sketch folded over itself: slots laid on each other hold an odd number if their sum is odd."""
+    folds = [range(i, SKETCH_LONGS, SHORT_SKETCH_LONGS) for i in range(SHORT_SKETCH_LONGS)]
+    return F.array(*(reduce(Column.bitwiseXOR, (F.col("sketch")[i] for i in fold)) for fold in folds))
+
+
+def _not_too_far(a: str, b: str, longs: int, percent: int) -> Column:
+    """Whether two sets' sketches allow that they are similar."""
+    apart = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(longs))
+    return apart * (100 + percent) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (100 - percent)
+
+
 def _postings(distinct: DataFrame) -> DataFrame:
     """Each prefix shingle that several sets have, with those sets and the shingle's place in each."""
     listed = distinct.select("node", F.posexplode("prefix").alias("place", "shingle"))
     shared = listed.groupBy("shingle").agg(F.count("*").alias("listed")).where("listed > 1")
-    return listed.join(shared, "shingle").join(distinct.select("node", "n_shingles", "sketch"), "node")
+    return listed.join(shared, "shingle").join(distinct.select("node", "n_shingles", _short_sketch().alias("sketch")), "node")
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -146,13 +160,10 @@ def _may_be_similar(percent: int) -> Column:
     both = a + b
     # Similar sets share at least percent / (100 + percent) of both sizes together.
     reach = F.least(a - F.col("a.place"), b - F.col("b.place"))
-    apart = sum(
-        F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_LONGS)
-    )
     return (
         (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
         & (reach * (100 + percent) >= both * percent)
-        & (apart * (100 + percent) <= both * (100 - percent))
+        & _not_too_far("a", "b", SHORT_SKETCH_LONGS, percent)
     )
 
 
@@ -192,6 +203,17 @@ def _candidates(postings: DataFrame, groups: DataFrame | None, block_size: int,
     return pairs.select(F.col(hub).alias("hub"), F.col(other).alias("other")).distinct()
 
 
+def _close_pairs(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sketches allow that they are similar."""
+    sketches = distinct.select("node", "n_shingles", "sketch")
+    return (
+        pairs.join(sketches.alias("a"), F.expr("hub = a.node"))
+        .join(sketches.alias("b"), F.expr("other = b.node"))
+        .where(_not_too_far("a", "b", SKETCH_LONGS, percent))
+        .select("hub", "other")
+    )
+
+
 def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join wanted documents' texts by doc_id.
 
@@ -289,8 +311,9 @@ def near_duplicate_groups(
 
     groups, block_size, compared = None, STAR_BLOCK, 1
     while compared < longest:
-        pairs = stored(_candidates(postings.where(F.col("listed") > compared), groups, block_size, percent), "pairs")
-        links = _similar(narrow, distinct, pairs, shingle_words, percent).toDF("label", "node")
+        pairs = _candidates(postings.where(F.col("listed") > compared), groups, block_size, percent)
+        pairs = stored(_close_pairs(pairs, distinct, percent), "pairs")
+        links = stored(_similar(narrow, distinct, pairs, shingle_words, percent).toDF("label", "node"), "links")
         known = links if groups is None else links.unionByName(groups.select("node", "label"))
         labels = connected_components(known)
         sizes = labels.groupBy("label").agg((F.count("*") + 1).cast("int").alias("members"))
