@@ -25,8 +25,11 @@ def parse_ymd(c: Column) -> Column:
 
 
 def parse_instant(c: Column) -> Column:
-    """Parse ISO-8601 text with an offset (or ``Z``) into an instant; null when invalid."""
-    return F.try_to_timestamp(c)
+    """Parse ISO-8601 text with an offset (or ``Z``) into an instant; null when invalid.
+
+    Text without a date is invalid: a time alone would take the day on which the job runs.
+    """
+    return F.when(c.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ]"), F.try_to_timestamp(c))
 
 
 def ymd_text(d: Column) -> Column:

@@ -14,10 +14,10 @@ from diamondwx.functions.dates import month_name, parse_ymd
 from diamondwx.functions.rounding import half_away, half_even
 
 
-def exact_mean(c: Column, digits: int = 1) -> Column:
-    """Mean of fixed-precision doubles, summed as decimals so the result does not
-    depend on partitioning or summation order."""
-    return F.avg(c.cast(f"decimal(20,{digits})")).cast("double")
+def exact_mean(c: Column) -> Column:
+    """Mean of doubles of up to twelve decimals, summed as decimals so the result does not
+    depend on partitioning or summation order, and divided once."""
+    return F.sum(c.cast("decimal(28,12)")).cast("double") / F.nullif(F.count(c), F.lit(0))
 
 
 # --- weather ---------------------------------------------------------------

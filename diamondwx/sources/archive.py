@@ -14,13 +14,26 @@ from pyspark.sql import functions as F
 
 from diamondwx.sources.tables import WEATHER_MEASURES
 
-DOUBLE_MEASURES = [m for m in WEATHER_MEASURES if m not in ("weather_code", "wind_direction_10m_dominant")]
+# Values are parsed as text and cast one by one, so an odd one costs no other.
+ARCHIVE_SCHEMA = "struct<daily:struct<time:array<string>," + ",".join(f"{m}:array<string>" for m in WEATHER_MEASURES) + ">>"
 
-ARCHIVE_SCHEMA = (
-    "struct<daily:struct<time:array<string>,weather_code:array<string>,"
-    + ",".join(f"{m}:array<double>" for m in DOUBLE_MEASURES)
-    + ",wind_direction_10m_dominant:array<bigint>>>"
-)
+#: The list of weather codes inside ``daily``, as written.
+WEATHER_CODES = r'(?s)"daily"\s*:\s*\{.*?"weather_code"\s*:\s*\[([^\]]*)\]'
+
+
+def _measure(name: str, value: Column) -> Column:
+    """One value in its column's type; weather codes stay text."""
+    if name == "weather_code":
+        return value
+    number = value.try_cast("double")
+    return number.try_cast("bigint") if name == "wind_direction_10m_dominant" else number
+
+
+def _codes_as_written() -> Column:
+    """The response's weather codes with the digits of the document; JSON nulls are null."""
+    written = F.regexp_extract("body", WEATHER_CODES, 1)
+    values = F.transform(F.split(written, ","), lambda code: F.nullif(F.regexp_replace(code, r'[\s"]', ""), F.lit("null")))
+    return F.when(F.trim(written) != "", values)
 
 
 def parse_archive(payloads: DataFrame) -> DataFrame:
@@ -31,11 +44,12 @@ def parse_archive(payloads: DataFrame) -> DataFrame:
     every reference (the checks refer to each measure array).
     """
     parsed = F.struct(F.json_object_keys("body").isNotNull().alias("is_object"),
-                      F.from_json("body", ARCHIVE_SCHEMA)["daily"].alias("daily"))
+                      F.from_json("body", ARCHIVE_SCHEMA)["daily"].alias("daily"),
+                      _codes_as_written().alias("codes"))
     return payloads.select("payload_id", "site_id", "fetched_at",
                            F.explode(F.array(parsed)).alias("_j")).select(
         "payload_id", "site_id", "fetched_at", F.col("_j.is_object").alias("_is_object"),
-        F.col("_j.daily").alias("daily"))
+        F.col("_j.daily").alias("daily"), F.col("_j.codes").alias("_codes"))
 
 
 def rejection_reason(daily: Column, is_object: Column) -> Column:
@@ -63,24 +77,25 @@ def archive_payload_checks(payloads: DataFrame) -> DataFrame:
 def daily_archive_unnest(payloads: DataFrame) -> DataFrame:
     """One row per accepted payload and distinct date, the last repeat winning.
 
-    The measure arrays are cut to the length of ``time`` and zipped, so each exploded
-    row carries only its own values plus the response's date list, which decides
-    whether the row's position is the last one holding its date.
+    Each response's days are sorted by date and position inside the row; a day is kept when
+    the one after it has another date.
     """
     p = parse_archive(payloads)
     p = p.where(rejection_reason(F.col("daily"), F.col("_is_object")).isNull())
-    n = F.size(F.col("daily.time"))
-    dates = F.transform(F.col("daily.time"), lambda x: F.try_to_date(x, "yyyy-M-d"))
-    arrays = [F.col("daily.time").alias("time")] + [F.slice(F.col("daily")[m], 1, n).alias(m)
-                                                    for m in WEATHER_MEASURES]
-    p = p.select("payload_id", "site_id", "fetched_at", dates.alias("_dates"),
-                 F.arrays_zip(*arrays).alias("_z"))
-    e = p.select("payload_id", "site_id", "fetched_at", "_dates", F.posexplode("_z").alias("_pos", "r"))
-    e = e.withColumn("date", F.try_to_date(F.col("r.time"), "yyyy-M-d"))
-    last = F.size(F.col("_dates")) - F.array_position(F.reverse(F.col("_dates")), F.col("date"))
-    e = e.where(F.col("date").isNotNull() & (F.col("_pos") == last))
-    return e.select("payload_id", "site_id", "fetched_at", "date", *[F.col("r")[m].alias(m)
-                                                                     for m in WEATHER_MEASURES])
+    daily = F.col("daily").withField("weather_code", F.coalesce("_codes", "daily.weather_code"))
+    p = p.select("payload_id", "site_id", "fetched_at", daily.alias("daily"))
+
+    def day(time: Column, place: Column) -> Column:
+        measures = (_measure(m, F.get(F.col("daily")[m], place)).alias(m) for m in WEATHER_MEASURES)
+        return F.struct(F.try_to_date(time, "yyyy-M-d").alias("date"), place.alias("place"), *measures)
+
+    days = F.array_sort(F.filter(F.transform("daily.time", day), lambda d: d["date"].isNotNull()))
+    p = p.select("payload_id", "site_id", "fetched_at", days.alias("days"))
+    later = F.slice("days", 2, F.greatest(F.size("days"), F.lit(1)))
+    paired = F.zip_with("days", later, lambda d, after: F.struct(d.alias("day"), after["date"].alias("next")))
+    last = F.filter(paired, lambda x: x["next"].isNull() | (x["next"] != x["day"]["date"]))
+    return p.select("payload_id", "site_id", "fetched_at", F.explode(last).alias("d")).select(
+        "payload_id", "site_id", "fetched_at", "d.day.date", *[f"d.day.{m}" for m in WEATHER_MEASURES])
 
 
 def daily_weather_latest(rows: DataFrame) -> DataFrame:

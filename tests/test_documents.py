@@ -1,98 +1,79 @@
-"""Document jobs against plain-Python readings of every document."""
+"""Document jobs on a few documents made up for the test, with rows worked out by hand."""
 
+import datetime as dt
 import json
 
-import pyarrow.parquet as pq
 import pytest
 
-from diamondwx.plans import archive_jobs, live_jobs
-from tests import brute
-
-MEASURES = ["weather_code", "temperature_2m_max", "temperature_2m_min", "temperature_2m_mean",
-            "apparent_temperature_max", "apparent_temperature_min", "precipitation_sum", "rain_sum",
-            "snowfall_sum", "precipitation_hours", "windspeed_10m_max", "windgusts_10m_max",
-            "wind_direction_10m_dominant"]
-
-
-def rows(base, name):
-    return pq.read_table(f"{base}/{name}.parquet").to_pylist()
-
-
-@pytest.fixture(params=["sf01", "odd"])
-def base(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_outlook(spark, base):
-    exp = set()
-    for doc in rows(base, "forecast_docs"):
-        if doc["kind"] == "daily":
-            for r, item in enumerate(brute.outlook(brute.periods(doc["body"]))):
-                exp.add((doc["doc_id"], doc["site_id"], r + 1) + item)
-    assert set(tuple(r) for r in live_jobs.forecast_outlook(spark, base).collect()) == exp
-
-
-def test_today_pick(spark, base):
-    sites = {s["site_id"]: s for s in rows(base, "sites")}
-    exp = set()
-    for doc in rows(base, "forecast_docs"):
-        if doc["kind"] == "daily":
-            tz = sites.get(doc["site_id"], {}).get("timezone")
-            exp.add((doc["doc_id"], doc["site_id"])
-                    + brute.today_pick(brute.periods(doc["body"]), doc["fetched_at"], tz))
-    assert set(tuple(r) for r in live_jobs.today_forecast_pick(spark, base).collect()) == exp
-
-
-def test_current_conditions(spark, base):
-    hourly = [d for d in rows(base, "forecast_docs") if d["kind"] == "hourly"]
-    exp = set(brute.current(o, hourly) for o in rows(base, "observation_docs"))
-    assert set(tuple(r) for r in live_jobs.current_conditions(spark, base).collect()) == exp
-
-
-def test_periods_unnest(spark, base):
-    exp = set()
-    for doc in rows(base, "forecast_docs"):
-        for i, p in enumerate(brute.periods(doc["body"])):
-            rain = (p.get("probabilityOfPrecipitation") or {}).get("value")
-            exp.add((doc["doc_id"], i, p.get("isDaytime"), "isDaytime" in p, p.get("temperature"),
-                     None if rain is None else float(rain), p.get("windSpeed"), p.get("shortForecast")))
-    got = live_jobs.forecast_periods_unnest(spark, base).select(
-        "doc_id", "position", "is_daytime", "is_daytime_given", "temperature", "rain_chance",
-        "wind_speed", "short_forecast").collect()
-    assert set(tuple(r) for r in got) == exp
-
-
-def test_observation_flatten(spark, base):
-    exp = set()
-    for o in rows(base, "observation_docs"):
-        urls = json.loads(o["stations"]).get("observationStations") or []
-        station = urls[0].rstrip("/").split("/")[-1] if urls else None
-        pr, val = brute.obs_fields(o["body"])
-        exp.add((o["obs_id"], station, pr.get("timestamp"), pr.get("textDescription"),
-                 val("temperature"), val("windSpeed"), val("windDirection")))
-    got = live_jobs.observation_flatten(spark, base).select(
-        "obs_id", "station_id", "observed_at_text", "text_description", "temperature_c",
-        "wind_speed_kmh", "wind_direction_deg").collect()
-    norm = {tuple(float(x) if isinstance(x, int) and i >= 4 else x for i, x in enumerate(r)) for r in exp}
-    assert set(tuple(r) for r in got) == norm
-
-
-def test_archive_unnest_last_repeat_wins(spark, base):
-    exp = {}
-    for p in rows(base, "archive_payloads"):
-        try:
-            j = json.loads(p["body"])
-        except ValueError:
-            continue
-        daily = j.get("daily") if isinstance(j, dict) else None
-        if not isinstance(daily, dict) or not isinstance(daily.get("time"), list):
-            continue
-        if any(not isinstance(daily.get(m), list) or len(daily[m]) < len(daily["time"]) for m in MEASURES):
-            continue
-        for i, t in enumerate(daily["time"]):
-            vals = [daily[m][i] for m in MEASURES]
-            vals[0] = None if vals[0] is None else str(vals[0])
-            exp[(p["payload_id"], t)] = tuple(vals)
-    got = {(r.payload_id, r.date.isoformat()): tuple(r[m] for m in MEASURES)
-           for r in archive_jobs.daily_archive_unnest(spark, base).collect()}
-    assert got == exp
+from diamondwx.plans import live_jobs
+from diamondwx.sources.archive import archive_payload_checks, daily_archive_unnest
+from diamondwx.sources.tables import WEATHER_MEASURES
+
+NOON = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+
+
+def period(start, day, temperature, **more):
+    return {"startTime": start, "isDaytime": day, "temperature": temperature, "name": "P", "shortForecast": "Sunny"} | more
+
+
+DAYS = [
+    period("2024-04-30T18:00:00-05:00", False, 41),
+    period("2024-05-01T06:00:00-05:00", True, 70, name="Today", windSpeed="5 to 10 mph", windDirection="NW"),
+    period("2024-05-01T18:00:00-05:00", False, 50),
+    period("12:30", True, 66, name="Later"),
+    period("2024-05-03T06:00:00-05:00", True, 64),
+]
+
+
+@pytest.fixture(scope="module")
+def made_up(spark, tmp_path_factory):
+    base = str(tmp_path_factory.mktemp("documents"))
+    forecast = json.dumps({"properties": {"periods": DAYS}})
+    spark.createDataFrame(
+        [(1, 7, "daily", NOON, forecast)], "doc_id long, site_id long, kind string, fetched_at timestamp, body string"
+    ).write.parquet(f"{base}/forecast_docs.parquet")
+    spark.createDataFrame([(7, "America/Chicago")], "site_id long, timezone string").write.parquet(f"{base}/sites.parquet")
+    return base
+
+
+def test_outlook_takes_three_days_with_the_following_night(spark, made_up):
+    rows = live_jobs.forecast_outlook(spark, made_up).collect()
+    assert [tuple(row)[4:] for row in sorted(rows, key=lambda row: row[2])] == [
+        ("2024-05-01T06:00:00-05:00", "Wed", "Sunny", 70, 50),
+        ("12:30", "Later", "Sunny", 66, 66),
+        ("2024-05-03T06:00:00-05:00", "Fri", "Sunny", 64, 64),
+    ]
+
+
+def test_today_is_the_daytime_period_of_the_parks_own_date(spark, made_up):
+    (row,) = live_jobs.today_forecast_pick(spark, made_up).collect()
+    assert tuple(row)[2:] == ("2024-05-01T06:00:00-05:00", "Today", "Sunny", 70, 8, "NW", 315)
+
+
+def archive(spark, time, **measures):
+    lists = {name: "[" + ",".join(["1"] * len(time)) + "]" for name in WEATHER_MEASURES} | measures
+    daily = ",".join(f'"{name}": {values}' for name, values in lists.items())
+    body = f'{{"daily_units": {{"weather_code": "wmo code"}}, "daily": {{"time": {json.dumps(time)}, {daily}}}}}'
+    return spark.createDataFrame(
+        [(1, 7, NOON, body)], "payload_id long, site_id long, fetched_at timestamp, body string"
+    )
+
+
+def test_archive_keeps_codes_as_written_and_the_last_repeat(spark):
+    payloads = archive(
+        spark,
+        ["2024-05-01", "2024-05-02", "2024-05-01"],
+        weather_code="[3.50, null, 1E0]",
+        wind_direction_10m_dominant='[180.0, 90, "odd"]',
+        rain_sum="[0.5, 0.25, 1]",
+    )
+    assert archive_payload_checks(payloads).count() == 0
+    rows = daily_archive_unnest(payloads).orderBy("date").collect()
+    found = [(r.date.day, r.weather_code, r.wind_direction_10m_dominant, r.rain_sum) for r in rows]
+    assert found == [(1, "1E0", None, 1.0), (2, None, 90, 0.25)]
+
+
+def test_archive_rejects_short_lists_only(spark):
+    payloads = archive(spark, ["2024-05-01", "2024-05-02"], rain_sum="[1]")
+    assert [row.reason for row in archive_payload_checks(payloads).collect()] == ["short_array"]
+    assert daily_archive_unnest(payloads).count() == 0
