@@ -65,7 +65,7 @@ def nearest_neighbours(
     rows = rows.where(F.col("id").isNotNull() & _usable(F.col("vector")))
     sample = [row[0] for row in rows.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("vector").collect()]
     widths = np.bincount([len(vector) for vector in sample] or [0])
-    width = int(widths.argmax())
+    width = max(1, int(widths.argmax()))
     forest = Forest(np.array([v for v in sample if len(v) == width]).reshape(-1, width), trees, leaf_size)
     rows = rows.where(F.size("vector") == width)
     asked = rows.where(queries).dropDuplicates(["id"])
