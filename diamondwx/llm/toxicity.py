@@ -67,10 +67,9 @@ def fit_toxicity_model(
     if not 0 < labels.sum() < len(labels):
         share = min(max(sample.share, 1e-6), 1 - 1e-6)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
-    texts, slots = features(pa.array(sample.texts, pa.large_string()))
-    pairs = np.unique(texts * SLOTS + slots)
-    ends = np.searchsorted(pairs, np.arange(len(labels) + 1) * SLOTS)
-    slots = pairs % SLOTS
+    own_slots = []
+    for text in sample.texts:  # one at a time, as the driver holds the whole sample
+        own_slots.append(np.unique(features(pa.array([text]))[1]).astype(np.int32))
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
     penalty = np.full(SLOTS + 1, l1)
     penalty[SLOTS] = 0  # the intercept
@@ -83,7 +82,7 @@ def fit_toxicity_model(
     random = np.random.default_rng(0)
     for _ in range(epochs):
         for text in random.permutation(len(labels)):
-            at = np.append(slots[ends[text] : ends[text + 1]], SLOTS)
+            at = np.append(own_slots[text], SLOTS)
             now = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(now.sum(), -30, 30))) - labels[text]
             rate = (np.sqrt(n[at] + gradient * gradient) - np.sqrt(n[at])) / alpha
