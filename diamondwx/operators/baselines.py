@@ -20,13 +20,23 @@ def exact_mean(c: Column) -> Column:
     return F.sum(c.cast("decimal(28,12)")).cast("double") / F.nullif(F.count(c), F.lit(0))
 
 
+def optional(name: str | None, kind: str) -> Column:
+    """A column, or a null of its type where the table lacks it."""
+    return F.col(name) if name else F.lit(None).cast(kind)
+
+
+def rounded_mean(name: str | None) -> Column:
+    """Mean of a column at 2 decimals (ties to even); null where the table lacks it."""
+    return half_even(exact_mean(optional(name, "double")), 2)
+
+
 # --- weather ---------------------------------------------------------------
 
 
-def weather_summary(weather: DataFrame, date_col: str = "date",
+def weather_summary(weather: DataFrame, date_col: str | None = "date",
                     keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
-    """Row count and first/last non-null date per key."""
-    d = F.col(date_col)
+    """Row count and first/last non-null date per key; null dates if the table has none."""
+    d = optional(date_col, "date")
     return weather.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("record_count"),
         F.min(d).alias("date_min"),
@@ -35,23 +45,17 @@ def weather_summary(weather: DataFrame, date_col: str = "date",
 
 
 def weather_means(weather: DataFrame, temperature: str | None, wind: str | None,
-                  humidity: str | None, by_month: bool, date_col: str = "date",
+                  humidity: str | None, by_month: bool, date_col: str | None = "date",
                   keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """Means of temperature, wind speed and humidity at 2 decimals (ties to even)."""
-
-    def mean(name: str | None) -> Column:
-        if name is None:
-            return F.lit(None).cast("double")
-        return half_even(exact_mean(F.col(name)), 2)
-
     df = weather
     group = list(keys)
     if by_month:
-        df = df.where(F.col(date_col).isNotNull()).withColumn(
-            "month_number", F.month(F.col(date_col)).cast("int"))
+        month = F.month(optional(date_col, "date")).cast("int")
+        df = df.withColumn("month_number", month).where(F.col("month_number").isNotNull())
         group.append("month_number")
-    aggs = [mean(temperature).alias("temperature"), mean(wind).alias("wind_speed"),
-            mean(humidity).alias("humidity")]
+    aggs = [rounded_mean(temperature).alias("temperature"), rounded_mean(wind).alias("wind_speed"),
+            rounded_mean(humidity).alias("humidity")]
     if by_month:
         aggs.append(F.count(F.lit(1)).alias("record_count"))
     out = df.groupBy(*group).agg(*aggs)
@@ -61,11 +65,12 @@ def weather_means(weather: DataFrame, temperature: str | None, wind: str | None,
     return out
 
 
-def metric_average(weather: DataFrame, temperature: str, wind: str,
+def metric_average(weather: DataFrame, temperature: str | None, wind: str | None,
                    keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
+    """Mean temperature and wind speed per key; null for a column that the table lacks."""
     return weather.groupBy(*keys).agg(
-        half_even(exact_mean(F.col(temperature)), 2).alias("avg_temperature"),
-        half_even(exact_mean(F.col(wind)), 2).alias("avg_wind_speed"),
+        rounded_mean(temperature).alias("avg_temperature"),
+        rounded_mean(wind).alias("avg_wind_speed"),
     )
 
 
@@ -78,20 +83,19 @@ def precipitation_days(weather: DataFrame, precipitation: str | None,
     return weather.groupBy(*keys).agg(F.count_if(wet).alias("precipitation_days"))
 
 
-def daily_series(weather: DataFrame, series: dict[str, str], date_col: str = "date",
+def daily_series(weather: DataFrame, series: dict[str, str | None], date_col: str | None = "date",
                  limit: int = 120, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """Per key and series: the mean value of each date for the ``limit`` earliest
-    dates having a value.  Rows are first reduced to one per date, and the per-key
-    top-k is limited before its shuffle."""
-    stacked = None
-    for name, col in series.items():
-        part = weather.select(*keys, F.lit(name).alias("series"), F.col(date_col).alias("date"),
-                              F.col(col).alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    per_day = stacked.where(F.col("date").isNotNull() & F.col("value").isNotNull()).groupBy(
-        *keys, "series", "date").agg(half_even(exact_mean(F.col("value")), 2).alias("value"))
+    dates having a value.  One pass reduces the rows to one per date, and the per-key
+    top-k is limited before its shuffle.  A series without a column, or a table without
+    dates, gives no rows."""
+    day = optional(date_col, "date")
+    per_date = weather.withColumn("date", day).where(F.col("date").isNotNull()).groupBy(*keys, "date").agg(
+        *[rounded_mean(column).alias(name) for name, column in series.items()])
+    stacked = per_date.unpivot([*keys, "date"], list(series), "series", "value").where(F.col("value").isNotNull())
     w = Window.partitionBy(*keys, "series").orderBy("date")
-    return per_day.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= limit).drop("_n")
+    first = stacked.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= limit)
+    return first.select(*keys, "series", "date", "value")
 
 
 # --- games -----------------------------------------------------------------

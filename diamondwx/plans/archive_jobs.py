@@ -53,9 +53,14 @@ def gaps(games: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def game_day_weather_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archived weather attached to every dated game, one row per game row."""
+    """Archived weather attached to every dated game, one row per game row.
+
+    Site-days of games without archived weather are published as ``raw.weather_gaps``.
+    """
     t = Tables(spark, base_dir)
-    latest = archive.daily_weather_latest(archive.daily_archive_unnest(t.archive_payloads))
+    shared_dir(spark)
+    latest = archive.daily_weather_latest(archive.daily_archive_unnest(t.archive_payloads)).checkpoint()
+    publish_table(spark, gaps(t.games, latest), "raw.weather_gaps")
     return lookup(t.games, latest)
 
 

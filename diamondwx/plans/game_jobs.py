@@ -48,9 +48,10 @@ def earliest_joined_rows(games: DataFrame, weather: DataFrame, limit: int = 5) -
     lies within each site's ``limit`` earliest such games; those are chosen first
     and only they are joined and multiplied out.
     """
-    g = games.select("site_id", parse_ymd(F.col("date")).alias("date"), "game_id", "home_team",
+    day = parse_ymd(F.col("date").cast("string")).alias("date")
+    g = games.select("site_id", day, "game_id", "home_team",
                      "visiting_team", "home_score", "visiting_score").where(F.col("date").isNotNull())
-    w = weather.select("site_id", parse_ymd(F.col("date")).alias("date"), "temperature_2m_max",
+    w = weather.select("site_id", day, "temperature_2m_max",
                        "precipitation_sum", "windspeed_10m_max").where(F.col("date").isNotNull())
     w_rows = w.groupBy(*w.columns).agg(F.count(F.lit(1)).alias("weather_rows"))
     dated = g.join(w_rows.select("site_id", "date").distinct(), ["site_id", "date"], "left_semi")
@@ -62,9 +63,28 @@ def earliest_joined_rows(games: DataFrame, weather: DataFrame, limit: int = 5) -
     return ranked.select(*LOAD_VALIDATION_COLUMNS)
 
 
+def earliest_joined_days(games: DataFrame, weather: DataFrame, limit: int = 5) -> DataFrame:
+    """The ``limit`` earliest games joined to weather of their date, whose site the exports don't name."""
+    days = weather.where(F.col("date").isNotNull())
+    first = games.join(days, "date", "left_semi").orderBy("date", "game_id").limit(limit)
+    return first.join(days, "date").orderBy("date", "game_id", "source_file", "line_no").select(
+        *LOAD_VALIDATION_COLUMNS[2:], "source_file").limit(limit)
+
+
+def print_loaded(tables: dict[str, DataFrame]) -> None:
+    """Print each loaded table's row count and five sample rows."""
+    for name, df in tables.items():
+        print(f"{name}: {df.count()} rows")
+        df.show(5, truncate=False, vertical=True)
+
+
 def load_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per site, the five earliest game-weather join rows, as a load check."""
+    """Per site, the five earliest game-weather join rows, as a load check.
+
+    Row counts and sample rows of both tables are printed.
+    """
     t = Tables(spark, base_dir)
+    print_loaded({"games": t.games, "gameday_weather": t.gameday_weather})
     return earliest_joined_rows(t.games, t.gameday_weather)
 
 

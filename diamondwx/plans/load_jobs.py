@@ -7,8 +7,6 @@ reruns switch each table to a new folder with the same content.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +14,14 @@ from diamondwx.operators import baselines as base
 from diamondwx.operators.enrich import weather_enrich
 from diamondwx.operators.loading import coerce_loaded
 from diamondwx.operators.roles import SCORED_ROLES, detect_roles
-from diamondwx.plans.game_jobs import earliest_joined_rows
+from diamondwx.plans.game_jobs import earliest_joined_days, print_loaded
 from diamondwx.plans.sql_fragments import parse_date
 from diamondwx.plans.weather_jobs import WEATHER_ENRICH_SQL, enriched_weather
 from diamondwx.sources import landing
-from diamondwx.sources.sinks import (CSV_OPTIONS, ensure_namespaces, publish_table, write_csv,
-                                     write_quarantine)
+from diamondwx.sources.gamelog import GAMELOG_SCHEMA
+from diamondwx.sources.sinks import ensure_namespaces, publish_table, read_csv, write_csv, write_quarantine
 from diamondwx.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 
 def gamelog_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per game-log file: records kept, records rejected and empty lines skipped."""
@@ -40,17 +36,16 @@ def gamelog_rejects(spark: SparkSession, base_dir: str, quarantine: bool = True)
     return rejects
 
 
-def gamelog_schema(spark: SparkSession, base_dir: str) -> str:
-    """DDL of the 161 log fields in log order, typed as in the games table."""
-    fields = [f for f in Tables(spark, base_dir).games.schema.fields
-              if f.name not in ("game_id", "site_id")]
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-
-
 def gamelog_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid game-log records parsed into the 161 named, typed fields."""
-    t = Tables(spark, base_dir)
-    return landing.gamelog_ingest(t.raw_lines, gamelog_schema(spark, base_dir))
+    return landing.gamelog_ingest(Tables(spark, base_dir).raw_lines, GAMELOG_SCHEMA)
+
+
+def gamelog_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the game-log records as header CSV, missing cells as NULL; return the files read back."""
+    records = gamelog_ingest(spark, base_dir).drop("line_id", "source_file", "line_no")
+    path = write_csv(spark, records, "analytics.gamelog_export", null_text="NULL")
+    return read_csv(spark, path, records.schema, null_text="NULL")
 
 
 def columns_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,24 +67,17 @@ def gamestats_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(publish_table(spark, loaded, "raw.gamestats"))
 
 
-def print_load_checks(games: DataFrame, weather: DataFrame, weather_raw_dates: bool) -> None:
-    """Log row counts and five sample rows of each table, and the earliest joins."""
-    for name, df in (("raw.gamestats", games), ("raw.gamedayweather", weather)):
-        log.info("%s: %d rows", name, df.count())
-        for row in df.limit(5).collect():
-            log.info("%s sample: %s", name, row.asDict())
-    if weather_raw_dates:
-        for row in earliest_joined_rows(games, weather).limit(20).collect():
-            log.info("earliest joined row: %s", row.asDict())
-
-
 def init_load(spark: SparkSession, base_dir: str, report: bool = True) -> DataFrame:
-    """Create the namespaces, load raw.gamestats and raw.gamedayweather, validate."""
+    """Create the namespaces and load raw.gamestats and raw.gamedayweather.
+
+    With ``report``, row counts, sample rows and the earliest joined rows are printed.
+    """
     ensure_namespaces(spark)
     games = gamestats_load(spark, base_dir)
     weather = weather_csv_load(spark, base_dir)
     if report:
-        print_load_checks(games, weather, weather_raw_dates=False)
+        print_loaded({"raw.gamestats": games, "raw.gamedayweather": weather})
+        earliest_joined_days(games, weather).show(truncate=False)
     counts = [
         games.agg(F.lit("raw.gamestats").alias("table_name"), F.count(F.lit(1)).alias("row_count")),
         weather.agg(F.lit("raw.gamedayweather").alias("table_name"), F.count(F.lit(1)).alias("row_count")),
@@ -159,10 +147,8 @@ def source_table_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write enriched weather as header CSV and return the files read back."""
     enriched = weather_enrich(Tables(spark, base_dir).gameday_weather)
-    path = write_csv(spark, enriched, "gameday_weather_enriched")
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "quoteAll"}
-    opts["emptyValue"] = ""
-    return spark.read.schema(enriched.schema).options(**opts).csv(path)
+    path = write_csv(spark, enriched, "analytics.gameday_weather_export")
+    return read_csv(spark, path, enriched.schema)
 
 
 # ---------------------------------------------------------------------------

@@ -34,7 +34,7 @@ from diamondwx.sources.tables import Tables
 AS_OF_CONF = "spark.diamondwx.asOf"
 
 
-def as_of_column(spark: SparkSession, as_of, fallback: DataFrame, col: str) -> Column:
+def as_of_column(spark: SparkSession, as_of, fallback: DataFrame, col: str | None) -> Column:
     """The generation instant as a literal, a setting, or the latest input time."""
     if as_of is None:
         as_of = spark.conf.get(AS_OF_CONF, None)
@@ -42,6 +42,8 @@ def as_of_column(spark: SparkSession, as_of, fallback: DataFrame, col: str) -> C
         return F.lit(as_of).cast("timestamp")
     if isinstance(as_of, str):
         return F.to_timestamp(F.lit(as_of))
+    if col is None:
+        return F.lit(None).cast("timestamp")
     latest = F.max(F.col(col))
     if dict(fallback.dtypes)[col] == "date":
         latest = date_start_instant(latest)
@@ -60,10 +62,7 @@ def analytics_report(spark: SparkSession, base_dir: str, as_of=None, write: bool
     best = rank_tables(candidates).where(F.col("rank") == 1).select("table_name").first()[0]
     rows = candidates[best]
     roles = detect_roles([c for c in rows.columns if c != "site_id"])
-    t = Tables(spark, base_dir)
-    stamp = as_of_column(spark, as_of, rows, roles["date"])
-    doc = rep.analytics_report(rows, roles, best, stamp)
-    doc = doc.join(t.gameday_weather.select("site_id").distinct(), "site_id", "left_semi")
+    doc = rep.analytics_report(rows, roles, best, as_of_column(spark, as_of, rows, roles["date"]))
     return _publish(spark, doc, "analytics.analytics_report", write)
 
 
@@ -76,7 +75,7 @@ def weather_averages_report(spark: SparkSession, base_dir: str, as_of=None, writ
                                  date_col=r["date"])
     cols = {"date": r["date"], "temperature": r["temperature"], "wind_speed": r["wind_speed"],
             "humidity": r["humidity"]}
-    doc = rep.weather_averages_report(overall, monthly, cols, as_of_column(spark, as_of, rows, "date"),
+    doc = rep.weather_averages_report(overall, monthly, cols, as_of_column(spark, as_of, rows, r["date"]),
                                       "raw.gamedayweather")
     return _publish(spark, doc, "analytics.weather_averages_report", write)
 
@@ -147,16 +146,19 @@ def _current_doc(spark, t: Tables, as_of, obs: DataFrame | None = None,
     return rep.current_weather_report(site_ids, current, look, t.sites, _live_as_of(spark, as_of, t))
 
 
-def _today_doc(spark, t: Tables, as_of, docs: DataFrame | None = None) -> DataFrame:
+def _today_doc(spark, t: Tables, as_of, docs: DataFrame | None = None, **provider: str) -> DataFrame:
     docs = latest_daily_docs(t) if docs is None else docs
     picks = outlook.today_forecast_pick(docs, t.sites)
-    return rep.today_forecast_report(picks, t.sites, _live_as_of(spark, as_of, t))
+    return rep.today_forecast_report(picks, t.sites, _live_as_of(spark, as_of, t), **provider)
 
 
-def today_forecast_report(spark: SparkSession, base_dir: str, as_of=None, write: bool = True) -> DataFrame:
+def today_forecast_report(spark: SparkSession, base_dir: str, as_of=None, write: bool = True,
+                          provider_name: str = rep.PROVIDER_NAME,
+                          provider_url: str = rep.PROVIDER_URL) -> DataFrame:
     """Per site with daily forecasts: today's-forecast document (the similarity target)."""
     t = Tables(spark, base_dir)
-    return _publish(spark, _today_doc(spark, t, as_of), "analytics.today_forecast_report", write)
+    return _publish(spark, _today_doc(spark, t, as_of, name=provider_name, url=provider_url),
+                    "analytics.today_forecast_report", write)
 
 
 def weather_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -204,8 +206,8 @@ def forecast_to_similar_games(spark: SparkSession, base_dir: str, as_of=None, wr
         return out
     stamp = _live_as_of(spark, as_of, t)
     write_quarantine(spark, picks.where(~ok), "forecast_documents")
-    write_json_documents(spark, rep.today_forecast_report(picks, t.sites, stamp).join(
-        picks.select("site_id"), "site_id", "left_semi"), "analytics.today_forecast_by_document")
+    write_json_documents(spark, rep.today_forecast_report(picks, t.sites, stamp, keep=("doc_id",)),
+                         "analytics.today_forecast_by_document")
     recent = sim.similar_games_recent(targets, t.games, t.gameday_weather, target_key="doc_id")
     forecast_input = F.struct(*[F.col(c) for c in outlook.TODAY_COLUMNS[2:]])
     doc = rep.similarity_report(targets.join(picks.drop("site_id"), "doc_id"), summary, recent, "doc_id",

@@ -49,13 +49,14 @@ def build_session(
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
+    """The configured checkpoint folder, else the context's own.
+
+    Spark gives each application a new folder inside the configured one; outputs and stream
+    state stay in the configured folder itself, where the next application finds them.
+    """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    return configured or sc.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession) -> str:

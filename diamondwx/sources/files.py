@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import csv
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from diamondwx.operators.loading import coerce_loaded
 
 CSV_READ_OPTIONS = {
     "header": "true",
-    "inferSchema": "true",
     "nullValue": "NULL",
     "escape": "\"",
 }
 
+WHOLE_NUMBER = "^[+-]?[0-9]{1,18}$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 TODAY_DOCUMENT_SCHEMA = (
     "site_id bigint, todayForecast struct<generatedAt:timestamp,forecastDate:string,"
     "periodName:string,summary:string,highTemperatureF:bigint,windSpeedMph:bigint,"
@@ -23,22 +28,45 @@ TODAY_DOCUMENT_SCHEMA = (
 )
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path``, grouped by their first line (one short row per file)."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    found: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).orderBy("file").collect():
+        found.setdefault(row.header.rstrip("\r"), []).append(unquote(row.file))
+    return found
+
+
+def typed_columns(text: DataFrame) -> DataFrame:
+    """Text columns as bigint or double where every value is such a number."""
+    names = [name for name, kind in text.dtypes if kind == "string"]
+    if not names:
+        return text
+    fits = text.agg(*[F.struct(F.bool_and(F.col(name).rlike(WHOLE_NUMBER)).alias("bigint"),
+                               F.bool_and(F.col(name).rlike(NUMBER)).alias("double")).alias(name)
+                      for name in names]).first()
+    kinds = {name: "bigint" if fits[name].bigint else "double" for name in names if fits[name].double}
+    return text.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV files with inferred types, the text ``NULL`` as null, then
-    clean the names and parse date and timestamp columns.
+    """Read header CSV files with the text ``NULL`` as null: clean names, parsed dates and
+    timestamps, numbers where a column holds nothing else.
 
-    Spark's reader renames headers that differ only in case, so the names are taken
-    from the raw first line (one line, read on the driver) and applied by position.
+    Files may order their columns differently or lack some: cells go by their header's name, and
+    a column that a file lacks is null there. Types are chosen from the values of all files.
     """
-    first = spark.read.text(path).first()
-    df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
-    if first is None:
-        return coerce_loaded(positional, df.columns)
-    names = next(csv.reader([first[0].rstrip("\r")]))
-    if len(names) != len(df.columns):
-        names = df.columns
-    return coerce_loaded(positional, names)
+    parts = []
+    for header, files in files_by_header(spark, path).items():
+        names = next(csv.reader([header]), [])
+        cells = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+        if names:
+            parts.append(coerce_loaded(spark.read.schema(cells).options(**CSV_READ_OPTIONS).csv(files), names))
+    if not parts:
+        return spark.createDataFrame([], StructType())
+    return typed_columns(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
 
 
 def read_today_documents(spark: SparkSession, path: str) -> DataFrame:

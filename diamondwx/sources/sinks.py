@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from diamondwx.session import output_path
 
@@ -36,25 +37,28 @@ def version_path(spark: SparkSession, kind: str, name: str) -> str:
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet",
-                  options: dict | None = None) -> str:
+                  options: dict | None = None, read_options: dict | None = None) -> str:
     """Write ``df`` to a fresh folder and point catalog table ``name`` at it.
 
-    An existing table is switched with one ``ALTER TABLE ... SET LOCATION``, so it is
-    never missing from the catalog; a new one is created.
+    The table has the schema of ``df``. While that stays the same, an existing table is switched
+    with one ``ALTER TABLE ... SET LOCATION`` and is never missing from the catalog; with other
+    columns or types it is registered anew. ``read_options`` are the table's own format options
+    where they differ from those of the writer.
     """
     if "." in name:
         ensure_namespaces(spark, [name.split(".")[0]])
-    options = dict(options or {})
     path = version_path(spark, "tables", name)
-    df.write.format(fmt).options(**options).save(path)
+    df.write.format(fmt).options(**(options or {})).save(path)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        opts = ""
-        if options:
-            opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-        spark.sql(f"CREATE TABLE {name} USING {fmt}{opts} LOCATION '{path}'")
+        if spark.table(name).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.sql(f"REFRESH TABLE {name}")
+            return path
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} has other columns and owns its files, so it isn't replaced")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema,
+                              **(options or {} if read_options is None else read_options))
     return path
 
 
@@ -72,19 +76,31 @@ def write_json_documents(spark: SparkSession, df: DataFrame, name: str) -> str:
     return publish_table(spark, df, name, fmt="json", options={"ignoreNullFields": "false"})
 
 
-CSV_OPTIONS = {
+CSV_FORMAT = {
     "header": "true",
-    "nullValue": "",
-    "emptyValue": "\"\"",
     "escape": "\"",
-    "quoteAll": "false",
+    "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Stands for quoted empty text while a file is read, as Spark would take it for a null.
+EMPTY_TEXT = "\u0000empty\u0000"
 
-def write_csv(spark: SparkSession, df: DataFrame, name: str) -> str:
-    """Write header CSV files to a new folder; nulls are empty cells, quotes doubled."""
-    path = version_path(spark, "exports", name)
-    df.write.options(**CSV_OPTIONS).csv(path)
-    return path
+
+def write_csv(spark: SparkSession, df: DataFrame, name: str, null_text: str = "") -> str:
+    """Publish header CSV files as table ``name``, replacing its earlier files.
+
+    Nulls are written as ``null_text``, empty text as a pair of quotes; text with commas, quotes
+    or line breaks is quoted, with its quotes doubled.
+    """
+    cells = {**CSV_FORMAT, "nullValue": null_text}
+    return publish_table(spark, df, name, fmt="csv", options={**cells, "emptyValue": "\"\""},
+                         read_options={**cells, "emptyValue": ""})
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str = "") -> DataFrame:
+    """Read the files of ``write_csv`` back to the rows written."""
+    cells = spark.read.schema(schema).options(**CSV_FORMAT, nullValue=null_text, emptyValue=EMPTY_TEXT).csv(path)
+    return cells.replace(EMPTY_TEXT, "", [name for name, kind in cells.dtypes if kind == "string"])

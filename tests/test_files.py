@@ -28,6 +28,21 @@ def test_read_csv_inferred(spark):
     assert rows[0].obs_timestamp == rows[1].obs_timestamp == dt.datetime(2020, 7, 4, 13, 5)
 
 
+def test_read_csv_inferred_goes_by_header(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up exports: other column orders, a missing column, a value that isn't a number.
+    for name, text in {"a 1.csv": "date,temp,wind,code\n2020/07/04,71.5,8,3\n",
+                       "b%20.csv": "date,wind,temp,code\n2020/07/05,9,NULL,x\n",
+                       "c.csv": "wind\n10\n"}.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    df = files.read_csv_inferred(spark, folder)
+    assert dict(df.dtypes) == {"date": "date", "temp": "double", "wind": "bigint", "code": "string"}
+    found = df.orderBy("wind").select("date", "temp", "wind", "code").collect()
+    assert [tuple(r) for r in found] == [(dt.date(2020, 7, 4), 71.5, 8, "3"), (dt.date(2020, 7, 5), None, 9, "x"),
+                                         (None, None, 10, None)]
+
+
 def test_today_documents_round_trip_to_targets(spark, odd):
     doc = report_jobs.today_forecast_report(spark, odd, as_of=dt.datetime(2025, 7, 1))
     path = spark.table("analytics.today_forecast_report").inputFiles()[0].rsplit("/", 1)[0]

@@ -35,7 +35,7 @@ def test_no_job_plans_python_or_pair_explosion(spark, sf01):
     from diamondwx.plans import archive_jobs, game_jobs, load_jobs, report_jobs, stream_jobs
     writing = {"archive_payload_checks", "gamelog_rejects", "weather_csv_load", "gamestats_load", "init_load",
                "table_materialize", "csv_export", "gameday_weather_build", "forecast_targets_load",
-               "weather_refresh", "game_averages_report", "gamelog_schema"}
+               "weather_refresh", "game_averages_report", "gamelog_export"}
     modules = (archive_jobs, game_jobs, live_jobs, load_jobs, report_jobs, similarity_jobs, weather_jobs)
     checked = 0
     for module in modules:

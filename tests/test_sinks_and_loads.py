@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from diamondwx.plans import load_jobs, weather_jobs
-from diamondwx.sources import landing
+from diamondwx.plans import archive_jobs, game_jobs, load_jobs, weather_jobs
+from diamondwx.sources import landing, sinks
 
 
 def test_csv_export_reads_back_to_same_rows(spark, odd):
@@ -62,3 +62,50 @@ def test_weather_csv_header_matching(spark):
         "line_no", F.col("date").cast("string"), "weather_code", "windspeed_10m_max",
         "temperature_2m_max").orderBy("line_no").collect()]
     assert got == [(2, "2020-07-04", 3, 12.5, None), (3, None, None, None, None)]
+
+
+def test_tables_keep_the_types_of_their_rows(spark):
+    first = spark.sql("SELECT 1L AS id, DATE'2020-07-04' AS day, CAST(NULL AS DOUBLE) AS share")
+    wider = first.withColumn("at", F.lit("2020-07-04 13:05:00").cast("timestamp"))
+    for fmt in ("json", "parquet"):
+        for rows in (first, wider, wider):
+            sinks.publish_table(spark, rows, f"analytics.types_{fmt}", fmt=fmt)
+            table = spark.table(f"analytics.types_{fmt}")
+            assert table.dtypes == rows.dtypes and table.collect() == rows.collect()
+
+
+def test_csv_cells_read_back(spark):
+    # Made-up cells: empty, missing, blank, quoted, broken over lines and the word for a missing cell.
+    texts = ["", None, "  x ", 'say "hi", you', "two\nlines", "a\\", "\"\""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, note string")
+    for null_text in ("", "NULL"):
+        for _ in range(2):
+            path = sinks.write_csv(spark, rows, "analytics.cells_export", null_text)
+            back = sinks.read_csv(spark, path, rows.schema, null_text)
+            assert [r.note for r in back.orderBy("id").collect()] == texts
+        assert spark.table("analytics.cells_export").count() == len(texts)
+
+
+def test_gamelog_export_equals_records(spark, odd):
+    back = load_jobs.gamelog_export(spark, odd)
+    records = load_jobs.gamelog_ingest(spark, odd).select(*back.columns)
+    assert len(back.columns) == 161
+    assert back.exceptAll(records).isEmpty() and records.exceptAll(back).isEmpty()
+
+
+def test_load_reports_print_counts_samples_and_joined_rows(spark, odd, capsys):
+    load_jobs.init_load(spark, odd)
+    printed = capsys.readouterr().out
+    games = spark.read.parquet(f"{odd}/games.parquet").count()
+    assert f"raw.gamestats: {games} rows" in printed and "raw.gamedayweather: " in printed
+    assert printed.count("RECORD 4") == 2 and "|windspeed_10m_max|source_file" in printed
+    game_jobs.load_validation(spark, odd)
+    printed = capsys.readouterr().out
+    assert f"games: {games} rows" in printed and printed.count("RECORD 4") == 2
+
+
+def test_weather_lookup_publishes_gaps(spark, odd):
+    archive_jobs.game_day_weather_lookup(spark, odd)
+    expected = archive_jobs.weather_gap_report(spark, odd)
+    found = spark.table("raw.weather_gaps").select(*expected.columns)
+    assert sorted(found.collect()) == sorted(expected.collect())
