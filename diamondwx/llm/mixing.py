@@ -116,8 +116,9 @@ def repeat_documents(mixed: DataFrame, text_column: str = "text") -> DataFrame:
     Returns the columns of mixed; documents of which nothing is taken are left out.
     """
     rest = F.col("taken") - F.col("repeats") * F.col("size")
+    # Possessive repetition runs as a loop; any other would need stack space for each word.
     one_word = r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"
-    first_words = F.concat(F.lit(one_word), F.col("_rest").cast("string"), F.lit("}"))
+    first_words = F.concat(F.lit(one_word), F.col("_rest").cast("string"), F.lit("}+"))
     copies = F.sequence(F.lit(1), (F.col("repeats") + F.when(F.col("_rest") > 0, 1).otherwise(0)).cast("int"))
     is_part = F.col("_copy") > F.col("repeats")
     return (

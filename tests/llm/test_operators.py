@@ -97,6 +97,13 @@ def test_mixed_rows_hold_the_words_taken(documents, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_very_long_texts_are_cut_after_a_word(spark):
+    row = ("\tab  c" * 200_000, 400_000, 1, 400_000 + 300_000)
+    mixed = spark.createDataFrame([row], "text string, size long, repeats long, taken long")
+    whole, part = sorted((r.text for r in repeat_documents(mixed).collect()), key=len, reverse=True)
+    assert whole == row[0] and whole.startswith(part) and len(words(part)) == 300_000
+
+
 def test_personal_data_spans_and_redaction(spark, nothing):
     # Numbers and addresses are made up; the card number is a public test number.
     text = "é a.b@c.org%d@e.f, 10.0.0.256 10.0.0.25 card 4111 1111-1111 1111 or 4111111111111112, +1 (499) 555-0100"
