@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from diamondwx.llm.components import connected_components
 from diamondwx.llm.stored import stored
-from diamondwx.llm.words import mix, row_blocks, word_hashes
+from diamondwx.llm.words import distinct_values, mix, row_blocks, word_hashes
 from diamondwx.sources.tables import read_table
 
 BLOCK_BYTES = 4_000_000
@@ -51,7 +51,7 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     sets = []
     for begin, end in zip(bounds.tolist(), bounds[1:].tolist()):
         if end - begin >= words:
-            sets.append(np.unique(rolled[begin : end - words + 1]))
+            sets.append(distinct_values(rolled[begin : end - words + 1]))
         elif end > begin:
             whole = hashlib.blake2b(hashes[begin:end].tobytes(), digest_size=8).digest()
             sets.append(np.frombuffer(whole, np.uint64))
@@ -269,7 +269,9 @@ def _similar(documents: DataFrame, distinct: DataFrame, pairs: DataFrame, words:
                 found = _unpack(raw.as_buffer())
                 if turn == 0:
                     hub, shingles = own, found
-                common = len(np.intersect1d(shingles, found)) if turn and own == hub else 0
+                common = 0
+                if turn and own == hub:
+                    common = len(np.intersect1d(*map(distinct_values, (shingles, found)), assume_unique=True))
                 similar.append(turn == 1 and 100 * common >= percent * (len(shingles) + len(found) - common))
             yield batch.select(["hub", "node"]).filter(pa.array(similar, pa.bool_()))
 

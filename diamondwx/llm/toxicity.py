@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondwx.llm.samples import LabelledSample, labelled_sample
-from diamondwx.llm.words import mix, owners, row_blocks, word_hashes
+from diamondwx.llm.words import distinct_values, mix, owners, row_blocks, word_hashes
 from diamondwx.sources.tables import read_table
 
 #: Feature slots; a text's features are hashed into them.
@@ -44,7 +44,7 @@ class ToxicityModel:
         """Each text's probability of label 1; a slot counts once however often it occurs."""
         texts, slots = features(column)
         telling = dense[slots] != 0
-        pairs = np.unique(texts[telling] * SLOTS + slots[telling])
+        pairs = distinct_values(texts[telling] * SLOTS + slots[telling])
         sums = np.bincount(pairs // SLOTS, dense[pairs % SLOTS], len(column))
         return 1 / (1 + np.exp(-np.clip(sums + self.intercept, -500, 500)))
 
@@ -69,7 +69,7 @@ def fit_toxicity_model(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
     own_slots = []
     for text in sample.texts:  # one at a time, as the driver holds the whole sample
-        own_slots.append(np.unique(features(pa.array([text]))[1]).astype(np.int32))
+        own_slots.append(distinct_values(features(pa.array([text]))[1]).astype(np.int32))
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
     penalty = np.full(SLOTS + 1, l1)
     penalty[SLOTS] = 0  # the intercept

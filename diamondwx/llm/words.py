@@ -115,6 +115,12 @@ def row_blocks(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Itera
             begin = end
 
 
+def distinct_values(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; sorting is several times as fast as numpy's hash table."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The text number of each word, from the bounds that word_hashes returns."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
