@@ -1,16 +1,15 @@
 """A hierarchical Pitman-Yor language model, sampled by Gibbs sweeps that Spark runs in parallel.
 
-The word before decides which of CONTEXTS restaurants a word is a customer of; all of them share
-one parent restaurant. Each table of a context restaurant is a customer of the parent, where
-every word has one table, so a word never seen opens a new table there. A sweep reseats all
-customers of each word, one restaurant at a time, given the other words' tables, which enter
-only as totals of the restaurants: a few numbers, so words can be reseated in parallel.
+Each word has a restaurant of its own, whose customers are the words that follow it; all of them
+share one parent restaurant. Each table of a word's restaurant is a customer of the parent, where
+every word has one table, so a word never seen opens a new table there. Seats are rows keyed by
+both words. A sweep reseats the customers of each pair given the other pairs' tables, which enter
+only as totals of either word, so pairs can be reseated in parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,82 +20,79 @@ from diamondwx.llm.stored import stored
 from diamondwx.llm.words import mix, row_blocks, word_hashes
 from diamondwx.sources.tables import read_table
 
-CONTEXTS = 64
 BLOCK_BYTES = 4_000_000
 END = np.uint64(0x5851F42D4C957F2D)
-#: Words whose probabilities every task knows; the others' are joined.
-COMMON_WORDS = 40_000
+#: Words whose totals, and pairs whose probabilities, every task knows; the others' are joined.
+COMMON_WORDS, COMMON_PAIRS = 1 << 17, 1 << 21
 #: Customers seated one by one; beyond, so many more at a time share one probability.
 ONE_BY_ONE, GROWTH = 64, 0.25
 DISCOUNT, STRENGTH = 0.8, 1.0
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' words, each text closed by an end token: text numbers, hashes and contexts."""
+    """All texts' words, each text closed by an end token: text numbers, hashes and previous words' hashes."""
     words, bounds = word_hashes(column)
     closed = np.insert(words, bounds[1:], END)
     texts = np.repeat(np.arange(len(column)), np.diff(bounds) + 1)
-    before = np.append(END, closed[:-1])  # a text begins after the end of another
-    return texts, closed, (mix(before) % np.uint64(CONTEXTS)).astype(np.int64)
+    return texts, closed, np.append(END, closed[:-1])  # a text begins after the end of another
 
 
-def _count(keys: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows at which each distinct combination of keys first occurs, and how often it does."""
-    order = np.lexsort(keys)
-    change = np.ones(len(order), bool)
-    change[1:] = np.any([key[order][1:] != key[order][:-1] for key in keys], axis=0)
-    starts = np.flatnonzero(change)
-    return order[starts], np.diff(starts, append=len(order))
+def pair_hashes(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(previous) + words)
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """A row for each word of all texts: its contexts, its count in each, and one table in each."""
+def pair_counts(documents: DataFrame) -> DataFrame:
+    """A row for each word and the one before it in any text, and how often they occur so."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, "text", BLOCK_BYTES):
-            _, words, contexts = tokens(block.column("text"))
-            at, counts = _count((contexts, words))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words[at].view(np.int64)), pa.array(contexts[at]), pa.array(counts)], ["word", "context", "n"]
-            )
+            _, words, previous = tokens(block.column("text"))
+            pairs = pair_hashes(previous, words)
+            order = np.argsort(pairs)
+            starts = np.flatnonzero(np.append(True, np.diff(pairs[order]) != 0))
+            at, counts = order[starts], np.diff(starts, append=len(order))
+            columns = [previous[at].view(np.int64), words[at].view(np.int64), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["previous", "word", "n"])
 
-    pairs = documents.select("text").mapInArrow(count, "word long, context long, n long")
-    seats = F.sort_array(F.collect_list(F.struct("context", "n")))
-    return (
-        pairs.groupBy("word", "context")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("word")
-        .agg(seats.alias("seats"))
-        .select("word", "seats.context", "seats.n", F.transform("seats.n", lambda n: F.lit(1).cast("long")).alias("t"))
-    )
+    pairs = documents.select("text").mapInArrow(count, "previous long, word long, n long")
+    return pairs.groupBy("previous", "word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Totals:
-    """Customers and tables of each context restaurant, and those of the parent."""
+def _least_common(counted: DataFrame, limit: int) -> int:
+    """The lowest n that, with all higher ones, at most ``limit`` rows have."""
+    least, rows = np.iinfo(np.int64).max, 0
+    for n, count in counted.groupBy("n").count().orderBy(F.desc("n")).collect():
+        rows += count
+        if rows > limit:
+            break
+        least = n
+    return int(least)
 
-    customers: np.ndarray
-    tables: np.ndarray
-    words: int
 
-    def parent(self, tables: np.ndarray) -> np.ndarray:
-        """The parent's probability of words that have so many tables below."""
-        return (tables - DISCOUNT) / (STRENGTH + self.tables.sum())
+def _totals(seating: DataFrame) -> DataFrame:
+    """Each word's count, the tables of its own restaurant, and those that serve it in all.
+
+    A word is followed by another as often as it occurs, as ends of texts are followed by beginnings.
+    """
+    none = F.lit(0).cast("long")
+    own = seating.select(F.col("previous").alias("word"), "n", F.col("t").alias("own"), none.alias("served"))
+    served = seating.select("word", none.alias("n"), none.alias("own"), F.col("t").alias("served"))
+    return _summed(own.unionByName(served))
 
-    def unseen(self) -> float:
-        return (STRENGTH + DISCOUNT * self.words) / (STRENGTH + self.tables.sum())
 
-    def new_table(self) -> np.ndarray:
-        """Each context's probability of asking the parent."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n", "own", "served")))
 
 
-def _totals(seating: DataFrame) -> Totals:
-    seats = seating.select(F.explode(F.arrays_zip("context", "n", "t")).alias("s"))
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for row in seats.groupBy("s.context").agg(F.sum("s.n").alias("n"), F.sum("s.t").alias("t")).collect():
-        customers[row["context"]], tables[row["context"]] = row["n"], row["t"]
-    return Totals(customers, tables, seating.count())
+def _with_values(rows: DataFrame, words: DataFrame, key: str, *names: str) -> DataFrame:
+    """Join the named values of the words in column ``key``; those of unknown words are null.
+
+    Common words' values go to every task, so that rows of one word needn't meet in one.
+    """
+    values = words.select(F.col("word").alias(key), "common", *names)
+    common = F.broadcast(values.where("common").drop("common"))
+    rest = rows.join(common.select(key), key, "left_anti")
+    return rows.join(common, key).unionByName(rest.join(values.where("not common").drop("common"), key, "left"))
 
 
 def seat(customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -116,52 +112,90 @@ def seat(customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator)
     return tables
 
 
-def _sweep(seating: DataFrame, totals: Totals, number: int) -> DataFrame:
-    """Reseat all customers of every word."""
+def _sweep(seating: DataFrame, words: DataFrame, tables: int, number: int, kept: bool) -> DataFrame:
+    """Reseat the customers of every pair; ``sampled`` adds up the tables of kept seatings."""
 
     def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("context")
-            context, n, t = (batch.column(name).flatten().to_numpy() for name in ("context", "n", "t"))
-            word = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-            parent = totals.parent(np.bincount(word, t, batch.num_rows))[word]
-            appeal = (STRENGTH + DISCOUNT * (totals.tables[context] - t)) * parent
-            first = int(batch.column("word")[0].as_py()) & 0xFFFFFFFF if batch.num_rows else 0
-            tables = seat(n, appeal, np.random.default_rng([number, first]))
-            offsets = pa.array(np.append(0, np.cumsum(lists.value_lengths().to_numpy())), pa.int32())
-            columns = [batch.column("word"), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (context, n, tables))]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "context", "n", "t"])
-
-    return stored(seating.mapInArrow(reseat, seating.schema), "seating")
-
-
-class Predictor:
-    """Averages the probabilities of several seatings."""
-
-    def __init__(self, samples: list[Totals]):
-        self.samples = samples
-        self.tokens = float(samples[0].customers.sum())
-        self.words = samples[0].words
-        self.new = np.mean([s.new_table() * s.unseen() for s in samples], axis=0)
-
-    def base(self, count: np.ndarray) -> np.ndarray:
-        return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
-
-    def table(self, batch: pa.RecordBatch) -> np.ndarray:
-        """A row for each word: its probability in each context."""
-        result = np.zeros((batch.num_rows, CONTEXTS))
-        word = np.repeat(np.arange(batch.num_rows), batch.column("context").value_lengths().to_numpy())
-        context, n = (batch.column(name).flatten().to_numpy() for name in ("context", "n"))
-        for number, totals in enumerate(self.samples):
-            t = batch.column(f"t{number}").flatten().to_numpy()
-            result += totals.new_table() * totals.parent(np.bincount(word, t, batch.num_rows))[:, None]
-            result[word, context] += (n - DISCOUNT * t) / (STRENGTH + totals.customers[context])
-        return result / len(self.samples)
-
-
-def _counts(batch: pa.RecordBatch) -> np.ndarray:
-    word = np.repeat(np.arange(batch.num_rows), batch.column("context").value_lengths().to_numpy())
-    return np.bincount(word, batch.column("n").flatten().to_numpy(), batch.num_rows)
+            if not batch.num_rows:
+                continue
+            names = ("previous", "word", "n", "t", "sampled", "own", "served")
+            previous, word, n, t, sampled, own, served = (batch.column(name).to_numpy() for name in names)
+            appeal = (STRENGTH + DISCOUNT * (own - t)) * (served - DISCOUNT) / (STRENGTH + tables)
+            seed = [number, int(previous[0]) & 0xFFFFFFFF, int(word[0]) & 0xFFFFFFFF]
+            taken = seat(n, appeal, np.random.default_rng(seed))
+            columns = [previous, word, n, taken, sampled + taken * kept]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], list(names[:5]))
+
+    rows = _with_values(_with_values(seating, words, "previous", "own"), words, "word", "served")
+    return stored(rows.mapInArrow(reseat, "previous long, word long, n long, t long, sampled long"), "seating")
+
+
+def _mean(values: list[Column]) -> Column:
+    return sum(values[1:], values[0]) / len(values)
+
+
+class Model:
+    """The pairs' and words' probabilities, averaged over several seatings."""
+
+    def __init__(self, training: DataFrame, burn_in: int, samples: int):
+        counts = stored(pair_counts(training), "pairs")
+        one = F.lit(1).cast("long")
+        # A single customer always has one table, so only the others are reseated.
+        single = counts.where("n = 1").withColumns({"t": one, "sampled": one * samples})
+        seating = counts.where("n > 1").withColumns({"t": one, "sampled": one * 0})
+        fixed = stored(_totals(single), "single-totals")
+        least, self.words = None, None
+        unseen = []
+        for number in range(burn_in + samples + 1):
+            words = stored(_summed(_totals(seating).unionByName(fixed)), "words")
+            if least is None:
+                least = _least_common(words, COMMON_WORDS)
+            words = words.withColumn("common", F.col("n") >= least)
+            size = words.agg(F.count("*"), F.sum("n"), F.sum("served")).first()
+            self.size, self.tokens, tables = (value or 0 for value in size)
+            if number > burn_in:
+                sample = len(unseen)
+                unseen.append((STRENGTH + DISCOUNT * self.size) / (STRENGTH + tables))
+                values = words.withColumns(
+                    {
+                        f"new{sample}": (STRENGTH + DISCOUNT * F.col("own")) / (STRENGTH + F.col("n")),
+                        f"parent{sample}": (F.col("served") - DISCOUNT) / (STRENGTH + tables),
+                    }
+                ).drop("own", "served")
+                self.words = values if self.words is None else self.words.join(values.drop("n", "common"), "word")
+            if number < burn_in + samples:
+                seating = _sweep(seating, words, tables, number, number >= burn_in)
+        self.words = stored(self.words.withColumn("frequency", F.col("n")).withColumnRenamed("n", "customers"), "word-values")
+        self.new, self.parent = ([f"{name}{i}" for i in range(samples)] for name in ("new", "parent"))
+        # An unknown word's restaurant is empty and asks the parent, where an unknown word opens a table.
+        self.back = _mean(
+            [F.coalesce(new, F.lit(1.0)) * F.coalesce(parent, F.lit(p)) for new, parent, p in zip(self.new, self.parent, unseen)]
+        )
+        seated = (F.col("n") - DISCOUNT * F.col("sampled") / samples) / (STRENGTH + F.col("customers"))
+        self.pairs = stored(
+            self.with_words(single.unionByName(seating)).select(
+                "previous", "word", "n", "frequency", F.log10(seated + self.back).cast("float").alias("score")
+            ),
+            "pair-values",
+        )
+
+    def with_words(self, pairs: DataFrame) -> DataFrame:
+        """Pairs with what their probability of a new table depends on."""
+        pairs = _with_values(pairs, self.words, "previous", "customers", *self.new)
+        return _with_values(pairs, self.words, "word", "frequency", *self.parent)
+
+    def base(self, frequency: Column) -> Column:
+        return F.log10((frequency + 0.5) / (self.tokens + 0.5 * (self.size + 1)))
+
+    def common_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes of the most frequent pairs, their base scores and their scores."""
+        common = self.pairs.where(F.col("n") >= _least_common(self.pairs, COMMON_PAIRS))
+        table = common.select("previous", "word", self.base(F.col("frequency")).alias("base"), "score").toArrow()
+        previous, word, base, score = (column.to_numpy() for column in table.columns)
+        hashes = pair_hashes(previous.view(np.uint64), word.view(np.uint64))
+        order = np.argsort(hashes)
+        return hashes[order], base[order], score[order]
 
 
 def score_documents(documents: DataFrame, training: DataFrame, burn_in: int = 2, samples: int = 2) -> DataFrame:
@@ -170,38 +204,20 @@ def score_documents(documents: DataFrame, training: DataFrame, burn_in: int = 2,
     score is the log10 probability that a model of the training texts gives the whole text and
     its end, averaged over ``samples`` seatings after ``burn_in`` sweeps; base_score that of
     smoothed word frequencies. Null texts count as empty: an end token alone. Repeated rows are
-    scored alike. Words of documents that no task knows by heart are joined with the model, so
+    scored alike. Pairs of words that no task knows by heart are joined with the model, so
     neither words nor texts need to fit one machine.
     """
-    seating = stored(word_counts(training), "seating")
-    totals, kept, model = _totals(seating), [], None
-    for number in range(burn_in + samples):
-        seating = _sweep(seating, totals, number)
-        totals = _totals(seating)
-        if number >= burn_in:
-            own = seating.withColumnRenamed("t", f"t{len(kept)}")
-            model = own if model is None else model.join(own.drop("context", "n"), "word")
-            kept.append(totals)
-    model = stored(model, "language-model")
-    predictor = Predictor(kept)
-    common = model.orderBy(F.desc(F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b)), "word")
-    common = common.limit(COMMON_WORDS).toArrow().combine_chunks()
-    if common.num_rows:
-        batch = common.to_batches()[0]
-        hashes = batch.column("word").to_numpy()
-        order = np.argsort(hashes)
-        heart = hashes[order], np.log10(predictor.table(batch)).astype(np.float32)[order], _counts(batch)[order]
-    else:
-        heart = np.zeros(1, np.int64), np.zeros((1, CONTEXTS), np.float32), np.zeros(1)
-    shared = documents.sparkSession.sparkContext.broadcast((predictor, *heart))
+    model = Model(training, burn_in, samples)
+    shared = documents.sparkSession.sparkContext.broadcast(model.common_pairs())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictor, hashes, logs, counts = shared.value
+        hashes, bases, scores = shared.value
         for block in row_blocks(batches, "text", BLOCK_BYTES):
-            texts, words, contexts = tokens(block.column("text"))
-            words = words.view(np.int64)
-            at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
-            by_heart = (hashes[at] == words) & (counts[at] > 0)
+            texts, words, previous = tokens(block.column("text"))
+            pairs = pair_hashes(previous, words)
+            at = np.searchsorted(hashes, pairs)
+            by_heart = at < len(hashes)
+            by_heart[by_heart] = hashes[at[by_heart]] == pairs[by_heart]
             own, known = texts[by_heart], at[by_heart]
             size = block.num_rows
             rare = np.flatnonzero(~by_heart)
@@ -211,43 +227,39 @@ def score_documents(documents: DataFrame, training: DataFrame, burn_in: int = 2,
                     block.column("doc_id"),
                     pa.array(np.bincount(texts, minlength=size)),
                     pa.array(np.bincount(own, minlength=size)),
-                    pa.array(np.bincount(own, predictor.base(counts[known]), size)),
-                    pa.array(np.bincount(own, logs[known, contexts[by_heart]], size)),
-                    pa.ListArray.from_arrays(ends, pa.array(words[rare])),
-                    pa.ListArray.from_arrays(ends, pa.array(contexts[rare].astype(np.int32))),
+                    pa.array(np.bincount(own, bases[known], size)),
+                    pa.array(np.bincount(own, scores[known], size)),
+                    *(pa.ListArray.from_arrays(ends, pa.array(x[rare].view(np.int64))) for x in (previous, words)),
                 ],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "contexts"],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score", "previous", "words"],
             )
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictor = shared.value[0]
-        for batch in batches:
-            counts = _counts(batch)
-            context = batch.column("own").to_numpy()
-            logs = np.log10(np.where(counts > 0, predictor.table(batch)[np.arange(len(counts)), context], predictor.new[context]))
-            columns = [batch.column("row"), pa.array((counts > 0).astype(np.int64)), pa.array(predictor.base(counts)), pa.array(logs)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "n_known", "base_score", "score"])
-
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sums = "n_known long, base_score double, score double"
-    read_schema = f"doc_id {kind}, n_tokens long, {sums}, words array<long>, contexts array<int>"
-    scored = documents.select("doc_id", "text").mapInArrow(read, read_schema)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "known-words")
-    none = F.array().cast("array<long>")
+    read_schema = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
+    scored = documents.select("doc_id", "text").mapInArrow(read, f"{read_schema}, previous array<long>, words array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "known-pairs")
+
+    def sums(score: Column) -> list[Column]:
+        frequency = F.coalesce("frequency", F.lit(0))
+        parts = {"n_known": (frequency > 0).cast("long"), "base_score": model.base(frequency), "score": score}
+        return [F.sum(F.when(score.isNotNull(), part)).alias(name) for name, part in parts.items()]
+
     joined = (
-        scored.select("row", F.explode(F.arrays_zip("words", "contexts")).alias("token"))
-        .select("row", F.col("token.words").alias("word"), F.col("token.contexts").alias("own"))
-        .join(model, "word", "left")
-        .select("row", "own", *(F.coalesce(c, none).alias(c) for c in ("context", "n", *(f"t{i}" for i in range(samples)))))
+        scored.select("row", F.explode(F.arrays_zip("previous", "words")).alias("pair"))
+        .select("row", F.col("pair.previous").alias("previous"), F.col("pair.words").alias("word"))
+        .join(model.pairs.drop("n"), ["previous", "word"], "left")
     )
+    unseen = F.collect_list(F.when(F.col("score").isNull(), F.struct("previous", "word"))).alias("unseen")
+    seen = stored(joined.groupBy("row").agg(*sums(F.col("score")), unseen), "joined-pairs")
+    new = model.with_words(seen.select("row", F.inline("unseen"))).groupBy("row").agg(*sums(F.log10(model.back)))
     names = ("n_known", "base_score", "score")
-    rest = joined.mapInArrow(look_up, f"row long, {sums}").groupBy("row").agg(*(F.sum(c).alias(f"rest_{c}") for c in names))
+    rest = seen.drop("unseen").unionByName(new).groupBy("row").agg(*(F.sum(c).alias(f"rest_{c}") for c in names))
 
     def whole(name: str) -> Column:
         return (F.col(name) + F.coalesce(f"rest_{name}", F.lit(0))).alias(name)
 
     return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", whole("n_known"), F.lit(int(predictor.tokens)).alias("train_tokens"), *map(whole, names[1:])
+        "doc_id", "n_tokens", whole("n_known"), F.lit(int(model.tokens)).alias("train_tokens"), *map(whole, names[1:])
     )
 
 

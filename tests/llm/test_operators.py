@@ -175,3 +175,12 @@ def test_language_model_prefers_likely_texts(documents, nothing):
     assert scores[0].n_tokens == scores[1].n_tokens == 1 and scores[5].n_tokens == 401
     assert scores[5].score > scores[5].base_score and np.isfinite([row.score for row in scores.values()]).all()
     assert language_model.score_documents(nothing, documents).count() == 0
+
+
+def test_language_model_keeps_each_previous_word_apart(spark):
+    # Made-up words, each always followed by the same one.
+    chain = " ".join(f"w{i}" for i in range(1000))
+    rows = spark.createDataFrame([(i, chain) for i in range(20)] + [(20, "w5 w900 new")], "doc_id long, text string")
+    scores = {row.doc_id: row for row in language_model.score_documents(rows, rows.where("doc_id < 20")).collect()}
+    assert scores[0].score / scores[0].n_tokens > -0.1
+    assert scores[20].n_known == 3 and scores[20].score < -6
