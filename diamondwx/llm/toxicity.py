@@ -54,19 +54,24 @@ class ToxicityModel:
         return weights
 
 
+def _log_odds(share: float) -> float:
+    share = min(max(share, 1e-6), 1 - 1e-6)
+    return float(np.log(share / (1 - share)))
+
+
 def fit_toxicity_model(
     sample: LabelledSample, epochs: int = 3, alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 1.0
 ) -> ToxicityModel:
     """Follow-the-regularised-leader over the sample's texts in seeded random order.
 
     Each slot has a learning rate of its own that falls with the gradients it has seen, and
-    weights whose evidence stays below ``l1`` are exactly 0. With a class missing, every text
-    gets the share of label 1 among all labelled documents.
+    weights whose evidence stays below ``l1`` are exactly 0. The intercept is moved from the
+    sample's mix of classes to that of all labelled documents. With a class missing, every text
+    gets the share of label 1 among these.
     """
     labels = np.array(sample.labels, np.float64)
     if not 0 < labels.sum() < len(labels):
-        share = min(max(sample.share, 1e-6), 1 - 1e-6)
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _log_odds(sample.share))
     own_slots = []
     for text in sample.texts:  # one at a time, as the driver holds the whole sample
         own_slots.append(distinct_values(features(pa.array([text]))[1]).astype(np.int32))
@@ -90,7 +95,8 @@ def fit_toxicity_model(
             n[at] += gradient * gradient
     fitted = weights(np.arange(SLOTS + 1))
     kept = np.flatnonzero(fitted[:SLOTS])
-    return ToxicityModel(kept, fitted[kept], float(fitted[SLOTS]))
+    prior = _log_odds(sample.share) - _log_odds(labels.mean())
+    return ToxicityModel(kept, fitted[kept], float(fitted[SLOTS]) + prior)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

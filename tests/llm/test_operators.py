@@ -184,3 +184,11 @@ def test_language_model_keeps_each_previous_word_apart(spark):
     scores = {row.doc_id: row for row in language_model.score_documents(rows, rows.where("doc_id < 20")).collect()}
     assert scores[0].score / scores[0].n_tokens > -0.1
     assert scores[20].n_known == 3 and scores[20].score < -6
+
+
+def test_toxicity_follows_the_share_of_all_labels(spark):
+    # As many texts of either class, though one in ten of all labelled ones is toxic; no word tells them apart.
+    sample = LabelledSample([sentence(i, 60) for i in range(400)], [0, 1] * 200, 0.1)
+    unseen = spark.createDataFrame([(i, sentence(i + 900, 60)) for i in range(50)], "doc_id long, text string")
+    scores = toxicity.score_toxicity(unseen, toxicity.fit_toxicity_model(sample))
+    assert scores.agg(F.avg("toxicity_score")).first()[0] < 0.2
