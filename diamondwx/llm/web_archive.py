@@ -133,7 +133,10 @@ def write_archives(pages: DataFrame, path: str, archive_rows: int = 5000) -> Non
         .where("copies > 1")
     )
     revisits = (
-        digests.join(first, "digest").where("page_id != first").select("page_id", F.col("first").alias("refers_to"))
+        digests.join(first, "digest")
+        .where("page_id != first")
+        .select("page_id", "digest", F.col("first").alias("refers_to"))
+        .distinct()
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +152,7 @@ def write_archives(pages: DataFrame, path: str, archive_rows: int = 5000) -> Non
     records = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     archives = max(1, -(-digests.count() // archive_rows))
     (
-        records.join(revisits.distinct(), "page_id", "left")
+        records.join(revisits, ["page_id", "digest"], "left")
         .repartition(archives, F.xxhash64("page_id", "digest"))
         .mapInArrow(encode, "frame binary")
         .select(F.col("frame").cast("string"))

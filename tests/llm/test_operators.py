@@ -192,3 +192,11 @@ def test_toxicity_follows_the_share_of_all_labels(spark):
     unseen = spark.createDataFrame([(i, sentence(i + 900, 60)) for i in range(50)], "doc_id long, text string")
     scores = toxicity.score_toxicity(unseen, toxicity.fit_toxicity_model(sample))
     assert scores.agg(F.avg("toxicity_score")).first()[0] < 0.2
+
+
+def test_archives_keep_each_text_of_a_repeated_page(spark, tmp_path):
+    pages = {name: f"<p>{name} " + "text " * 40 for name in "abc"}
+    rows = [(1, "u", pages["a"]), (2, "u", pages["b"]), (3, "u", pages["a"]), (3, "u", pages["b"]), (3, "u", pages["c"])]
+    web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/a")
+    found = web_archive.read_archives(spark, f"{tmp_path}/a").where("page_id = 3").collect()
+    assert sorted((row.refers_to or 0, row.payload or b"") for row in found) == [(0, pages["c"].encode()), (1, b""), (2, b"")]
