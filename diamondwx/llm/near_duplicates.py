@@ -103,7 +103,7 @@ def frequent_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.
 
 
 def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, set id, sketch and prefix of rarest shingles."""
+    """Each document's text hash, number of shingles, set id, sketch and prefix of rarest shingles."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,17 +121,18 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),
+                    block.column("_text_hash"),
                     pa.array([len(shingles) for shingles in sets], pa.int64()),
                     pa.array([set_id(shingles) if len(shingles) else None for shingles in sets], pa.int64()),
                     _lists([_sketch(shingles) for shingles in sets], np.int64),
                     _lists(prefixes, np.int64),
                 ],
-                ["doc_id", "n_shingles", "node", "sketch", "prefix"],
+                ["doc_id", "_text_hash", "n_shingles", "node", "sketch", "prefix"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, node long, sketch array<long>, prefix array<long>"
+    return documents.withColumn("_text_hash", F.xxhash64("text")).mapInArrow(
+        sign, f"doc_id {kind}, _text_hash long, n_shingles long, node long, sketch array<long>, prefix array<long>"
     )
 
 
@@ -301,6 +302,13 @@ def near_duplicate_groups(
     are ignored, and an empty table gives no rows.
     """
     narrow = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    return _grouped(narrow, shingle_words, percent).select(
+        F.col("doc_id").alias(id_column), "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    )
+
+
+def _grouped(narrow: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Each row's doc_id, _text_hash, n_shingles, node, and first: the smallest doc_id of its group and that one's node."""
     signatures = stored(_signatures(narrow, shingle_words, percent), "signatures")
     distinct = stored(
         signatures.where("node is not null")
@@ -326,27 +334,26 @@ def near_duplicate_groups(
             compared, block_size = block_size, block_size * BLOCK_GROWTH
         groups = stored(members.join(sizes, "label").select("node", "label", "members"), "groups")
 
-    found = distinct.select("node", "doc_id")
+    found = distinct.select("node", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "node")).alias("first"))
     if groups is not None:
         grouped = found.join(groups, "node")
-        smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("smallest"))
+        smallest = grouped.groupBy("label").agg(F.min("first").alias("smallest"))
         of_node = stored(grouped.join(smallest, "label").select("node", "smallest"), "group-ids")
-        found = found.join(of_node, "node", "left").select("node", F.coalesce("smallest", "doc_id").alias("doc_id"))
-    return (
-        signatures.select("doc_id", "n_shingles", "node")
-        .join(found.select("node", F.col("doc_id").alias("component_id")), "node", "left")
-        .select(F.col("doc_id").alias(id_column), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    )
+        found = found.join(of_node, "node", "left").select("node", F.coalesce("smallest", "first").alias("first"))
+    return signatures.select("doc_id", "_text_hash", "n_shingles", "node").join(found, "node", "left")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with one of each near-duplicate group: that of the smallest doc_id.
 
-    Rows that repeat a kept doc_id are dropped, too; null ids are kept as they are.
+    Different texts that share a doc_id count as different documents. Rows that repeat a kept
+    doc_id and its text are dropped, too; null ids are kept as they are.
     """
-    groups = near_duplicate_groups(documents, shingle_words, percent)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    one_each = documents.join(kept, "doc_id").dropDuplicates(["doc_id"])
+    groups = _grouped(documents.select("doc_id", "text"), shingle_words, percent)
+    firsts = groups.where("node is null or (doc_id = first.doc_id and node = first.node)")
+    kept = firsts.groupBy("doc_id", "node").agg(F.min("_text_hash").alias("_text_hash")).drop("node")
+    hashed = documents.withColumn("_text_hash", F.xxhash64("text"))
+    one_each = hashed.join(kept, ["doc_id", "_text_hash"]).dropDuplicates(["doc_id", "_text_hash"])
     return one_each.select(*documents.columns).unionByName(documents.where("doc_id is null"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from diamondwx.llm import language_model, neighbours, packing, quality, toxicity, web_archive
 from diamondwx.llm.mixing import mix_sources, repeat_documents, source_targets
-from diamondwx.llm.near_duplicates import near_duplicate_groups
+from diamondwx.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from diamondwx.llm.personal_data import KINDS, find_personal_data, fit_span_model, redact
 from diamondwx.llm.samples import LabelledSample
 from diamondwx.llm.winnowing import GRAM, WINDOW, winnow
@@ -200,3 +200,10 @@ def test_archives_keep_each_text_of_a_repeated_page(spark, tmp_path):
     web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/a")
     found = web_archive.read_archives(spark, f"{tmp_path}/a").where("page_id = 3").collect()
     assert sorted((row.refers_to or 0, row.payload or b"") for row in found) == [(0, pages["c"].encode()), (1, b""), (2, b"")]
+
+
+def test_different_texts_of_one_id_are_kept(spark):
+    a, b, c = (sentence(i, 200) for i in (1, 2, 3))
+    rows = [(1, a), (1, b), (1, b), (2, b + " new"), (2, c), (3, a), (4, ""), (4, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.text or "") for row in kept) == sorted([(1, a), (1, b), (2, c), (4, "")])
