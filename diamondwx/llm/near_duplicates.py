@@ -27,8 +27,8 @@ from diamondwx.sources.tables import read_table
 BLOCK_BYTES = 4_000_000
 #: Shingles that order the rest: so many of the most frequent ones are known everywhere.
 FREQUENT = 1 << 17
-#: A shingle counts towards the frequent ones where a block of texts has it so often.
-LOCAL_REPEATS = 4
+#: A frequent shingle occurs at least so often in all texts together.
+LEAST_REPEATS = 4
 #: Length of a set's sketch, and of the folded one that each listing of the set carries.
 SKETCH_LONGS, SHORT_SKETCH_LONGS = 32, 4
 #: Bytes kept of each hash when sets are compared.
@@ -78,21 +78,19 @@ def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
 
 
 def frequent_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles of all documents, sorted, and how often they were counted."""
+    """The most frequent shingles of all documents, sorted, and how often they occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, "text", BLOCK_BYTES):
             found, counts = np.unique(np.concatenate(shingle_sets(block.column("text"), words)), return_counts=True)
-            often = counts >= LOCAL_REPEATS
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "count"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["shingle", "count"])
 
     rows = (
         documents.select("text")
         .mapInArrow(count, "shingle long, count long")
         .groupBy("shingle")
         .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= LEAST_REPEATS)
         .orderBy(F.desc("count"), "shingle")
         .limit(FREQUENT)
         .collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from diamondwx.llm import language_model, neighbours, packing, quality, toxicity, web_archive
 from diamondwx.llm.mixing import mix_sources, repeat_documents, source_targets
-from diamondwx.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from diamondwx.llm.near_duplicates import drop_near_duplicates, frequent_shingles, near_duplicate_groups
 from diamondwx.llm.personal_data import KINDS, find_personal_data, fit_span_model, redact
 from diamondwx.llm.samples import LabelledSample
 from diamondwx.llm.winnowing import GRAM, WINDOW, winnow
@@ -207,3 +207,9 @@ def test_different_texts_of_one_id_are_kept(spark):
     rows = [(1, a), (1, b), (1, b), (2, b + " new"), (2, c), (3, a), (4, ""), (4, None)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((row.doc_id, row.text or "") for row in kept) == sorted([(1, a), (1, b), (2, c), (4, "")])
+
+
+def test_shingles_spread_over_partitions_are_frequent(spark):
+    rows = spark.range(8, numPartitions=8).select(F.concat(F.lit("one two three x"), "id").alias("text"))
+    shingles, counts = frequent_shingles(rows, 3)
+    assert len(shingles) == 1 and counts.tolist() == [8]
