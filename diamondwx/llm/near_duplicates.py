@@ -31,8 +31,6 @@ FREQUENT = 1 << 17
 LEAST_REPEATS = 4
 #: Length of a set's sketch, and of the folded one that each listing of the set carries.
 SKETCH_LONGS, SHORT_SKETCH_LONGS = 32, 4
-#: Bytes kept of each hash when sets are compared.
-HASH_BYTES = 5
 #: Sizes of the blocks in which listed sets meet one of their number, and then each other.
 STAR_BLOCK, FIRST_BLOCK, BLOCK_GROWTH = 64, 8, 16
 #: Sets compared with another one in a task at a time.
@@ -223,17 +221,6 @@ def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot").join(wanted, "doc_id")
 
 
-def _pack(shingles: np.ndarray) -> bytes:
-    hashes = (shingles >> np.uint64(64 - 8 * HASH_BYTES)).view(np.uint8).reshape(-1, 8)
-    return hashes[:, :HASH_BYTES].tobytes()
-
-
-def _unpack(raw: bytes) -> np.ndarray:
-    hashes = np.zeros((len(raw) // HASH_BYTES, 8), np.uint8)
-    hashes[:, :HASH_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, HASH_BYTES)
-    return hashes.view(np.uint64).ravel()
-
-
 def _similar(documents: DataFrame, distinct: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough.
 
@@ -256,7 +243,7 @@ def _similar(documents: DataFrame, distinct: DataFrame, pairs: DataFrame, words:
                     hub, part, turn = uses.values.flatten()
                     same = pa.array(np.zeros(len(hub), np.int64))
                     columns = [hub, part, turn, pa.array([node.as_py()]).take(same)]
-                    packed = pa.array([_pack(shingles)], pa.large_binary()).take(same).cast(pa.binary())
+                    packed = pa.array([shingles.tobytes()], pa.large_binary()).take(same).cast(pa.binary())
                     yield pa.RecordBatch.from_arrays([*columns, packed], ["hub", "part", "turn", "node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,12 +252,12 @@ def _similar(documents: DataFrame, distinct: DataFrame, pairs: DataFrame, words:
             similar = []
             hubs, turns = (batch.column(name).to_pylist() for name in ("hub", "turn"))
             for own, turn, raw in zip(hubs, turns, batch.column("shingles")):
-                found = _unpack(raw.as_buffer())
+                found = np.frombuffer(raw.as_buffer(), np.uint64)
                 if turn == 0:
                     hub, shingles = own, found
                 common = 0
                 if turn and own == hub:
-                    common = len(np.intersect1d(*map(distinct_values, (shingles, found)), assume_unique=True))
+                    common = len(np.intersect1d(shingles, found, assume_unique=True))
                 similar.append(turn == 1 and 100 * common >= percent * (len(shingles) + len(found) - common))
             yield batch.select(["hub", "node"]).filter(pa.array(similar, pa.bool_()))
 

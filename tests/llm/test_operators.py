@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from diamondwx.llm.near_duplicates import drop_near_duplicates, frequent_shingle
 from diamondwx.llm.personal_data import KINDS, find_personal_data, fit_span_model, redact
 from diamondwx.llm.samples import LabelledSample
 from diamondwx.llm.winnowing import GRAM, WINDOW, winnow
+from diamondwx.llm.words import mix, word_hashes
 
 WORDS = "river stone cloud paper light green table window garden music silver morning".split()
 
@@ -213,3 +215,16 @@ def test_shingles_spread_over_partitions_are_frequent(spark):
     rows = spark.range(8, numPartitions=8).select(F.concat(F.lit("one two three x"), "id").alias("text"))
     shingles, counts = frequent_shingles(rows, 3)
     assert len(shingles) == 1 and counts.tolist() == [8]
+
+
+def test_sets_are_compared_by_whole_hashes(spark):
+    # Made-up words; two of them have shingles whose hashes begin with the same 40 bits.
+    names = np.array([f"w{i}" for i in range(4_000_000)])
+    hashes = mix(word_hashes(pa.array([" ".join(names)]))[0])
+    order = np.argsort(hashes)
+    alike = np.flatnonzero(np.diff(hashes[order] >> np.uint64(24)) == 0)[0]
+    x, y = names[order[alike : alike + 2]]
+    common = [f"c{i}" for i in range(3789)]
+    texts = [" ".join([*common, word, *(f"{side}{i}" for i in range(210))]) for side, word in (("a", x), ("b", y))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [row.component_id for row in near_duplicate_groups(rows, 1, 90).orderBy("doc_id").collect()] == [0, 1]
