@@ -22,13 +22,15 @@ class Tree:
     def _grow(self, vectors: np.ndarray, leaf_size: int, random: np.random.Generator) -> int:
         side = None
         if len(vectors) > leaf_size:
-            first, second = vectors[random.choice(len(vectors), 2, replace=False)]
-            normal = first - second
-            length = np.linalg.norm(normal)
-            if length:
-                normal = normal / length
+            first = vectors[random.integers(len(vectors))]
+            others = np.flatnonzero((vectors != first).any(axis=1))
+            if len(others):
+                normal = first - vectors[random.choice(others)]
+                normal = normal / np.linalg.norm(normal)
                 heights = vectors @ normal
                 offset = float(np.median(heights))
+                if not (heights > offset).any():  # copies of one vector may be more than half of all
+                    offset = float(heights[heights < offset].max(initial=-np.inf))
                 side = heights > offset
         if side is None or side.all() or not side.any():
             self.leaf_sizes.append(len(vectors))

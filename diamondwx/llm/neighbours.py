@@ -1,42 +1,58 @@
-"""Approximate nearest neighbours of many queries among all vectors, reranked exactly."""
+"""Approximate nearest neighbours: vectors and queries meet in the leaves of projection trees."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondwx.llm.forest import Forest
+from diamondwx.llm.stored import stored
+from diamondwx.llm.vectors import is_finite, matrix, ranked, spread_sample
 from diamondwx.sources.tables import read_table
 
-#: Queries searched in one pass over the vectors; they are broadcast, so their number is bounded.
-QUERY_BLOCK = 50_000
-#: Pairs of a query and a vector looked at together in a task.
-PAIRS = 2_000_000
+#: A leaf of more vectors is split into parts of about so many, one a task.
+LEAF_PART = 10_000
 
 
-def _usable(vector: Column) -> Column:
-    """Vectors of finite numbers, not all 0."""
-    odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vector.isNotNull() & ~odd & F.exists(vector, lambda x: x != 0)
+def _nearest(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, squares: np.ndarray, k: int):
+    """Places and exact distances of the k nearest, ties to smaller ids; squares are nearly exact."""
+    near = np.arange(len(ids))
+    if len(ids) > k:
+        near = np.flatnonzero(squares <= np.partition(squares, k - 1)[k - 1] + 1e-9 * (1 + query @ query))
+    distances = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
+    best = np.lexsort((ids[near], distances))[:k]
+    return near[best], distances[best]
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+def _leaf_lists(found: list[list[tuple[int, int]]]) -> pa.ListArray:
+    """A list of (tree, leaf) structs for each row."""
+    pairs = np.array([pair for own in found for pair in own], np.int32).reshape(-1, 2)
+    ends = np.cumsum([0, *map(len, found)])
+    values = pa.StructArray.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["tree", "leaf"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
-def _nearest(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, squares: np.ndarray, k: int):
-    """Ids and exact distances of the k nearest, ties to smaller ids; squares are nearly exact."""
-    if len(ids) > k:
-        near = squares <= np.partition(squares, k - 1)[k - 1] + 1e-9 * (1 + query @ query)
-        ids, vectors = ids[near], vectors[near]
-    distances = np.sqrt(((vectors - query) ** 2).sum(axis=1))
-    best = np.lexsort((ids, distances))[:k]
-    return ids[best], distances[best]
+def _in_leaves(rows: DataFrame, forest: Forest, width: int, wanted: int | None = None) -> DataFrame:
+    """A row for each leaf that holds a vector or, given how many are wanted, that a query searches."""
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = matrix(batch.column("vector"), width)
+            if wanted is None:
+                leaves = [tree.leaves(vectors) for tree in shared.value.trees]
+                found = [list(enumerate(own)) for own in zip(*leaves)]
+            else:
+                found = [shared.value.search(vector, wanted) for vector in vectors]
+            yield pa.RecordBatch.from_arrays([*batch.columns, _leaf_lists(found)], [*batch.schema.names, "leaves"])
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    placed = rows.mapInArrow(place, f"{columns}, leaves array<struct<tree: int, leaf: int>>")
+    return placed.select(*rows.columns, F.inline("leaves"))
 
 
 def nearest_neighbours(
@@ -46,71 +62,61 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     sample_size: int = 10_000,
-    trees: int = 8,
-    leaf_size: int = 32,
-    searched: float = 2.0,
+    trees: int = 4,
+    leaf_size: int = 256,
+    searched: float = 1.2,
 ) -> DataFrame:
-    """For each row that ``queries`` selects its k nearest others by Euclidean distance.
+    """For each row that ``queries`` selects (by its ``id``) its k nearest others by Euclidean distance.
 
-    A forest of projection trees is grown on ``sample_size`` vectors. Each query picks leaves,
-    nearest first over all trees, until they held ``searched`` times the sample (a vector
-    counts in every tree); every vector in one of these leaves is compared exactly.
+    A forest of projection trees is grown on ``sample_size`` vectors, and every vector is put in
+    its leaf of each tree. A query picks leaves, nearest first over all trees, until they held
+    ``searched`` times the sample (a vector counts in every tree), and is compared exactly with
+    the vectors in these leaves only.
 
     Returns query_id, rank (from 1), the id column and score (the distance), ties to smaller
     ids. Null, zero and non-finite vectors take no part, nor do those of another length than
-    most of the sample. Rows with a query's own id aren't its neighbours; other repeated rows
-    are neighbours of their own. An empty table gives no rows.
+    most of the sample. Rows with a query's own id aren't its neighbours, and of rows that repeat
+    it the least vector is the query; other equal vectors are neighbours of their own. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    rows = rows.where(F.col("id").isNotNull() & _usable(F.col("vector")))
-    sample = [row[0] for row in rows.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("vector").collect()]
+    rows = rows.where(F.col("id").isNotNull() & is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
+    sample = [row["vector"] for row in spread_sample(rows, sample_size).collect()]
     widths = np.bincount([len(vector) for vector in sample] or [0])
     width = max(1, int(widths.argmax()))
     forest = Forest(np.array([v for v in sample if len(v) == width]).reshape(-1, width), trees, leaf_size)
     rows = rows.where(F.size("vector") == width)
-    asked = rows.where(queries).dropDuplicates(["id"])
-    wanted = int(searched * len(sample))
-    spark = vectors.sparkSession
-
-    def search(block: list) -> DataFrame:
-        ids = np.array([row["id"] for row in block], np.int64)
-        points = np.array([row["vector"] for row in block]).reshape(-1, width)
-        shared = spark.sparkContext.broadcast((forest, ids, points))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            forest, ids, points = shared.value
-            lots = [np.zeros((len(ids), len(tree.leaf_sizes)), bool) for tree in forest.trees]
-            for number, point in enumerate(points):
-                for tree, leaf in forest.search(point, wanted):
-                    lots[tree][number, leaf] = True
-            for batch in batches:
-                own, all_own = batch.column("id").to_numpy(), _matrix(batch.column("vector"), width)
-                leaves = [tree.leaves(all_own) for tree in forest.trees]
-                lengths = (all_own**2).sum(axis=1)
-                step = max(1, PAIRS // max(1, len(own)))
-                found = []
-                for begin in range(0, len(ids), step):
-                    some = slice(begin, begin + step)
-                    squares = lengths - 2 * points[some] @ all_own.T
-                    seen = reduce(np.logical_or, (lot[some][:, leaf] for lot, leaf in zip(lots, leaves)))
-                    for number, (query, point) in enumerate(zip(ids[some], points[some])):
-                        at = np.flatnonzero(seen[number] & (own != query))
-                        near, scores = _nearest(point, own[at], all_own[at], squares[number, at], k)
-                        found.append((np.full(len(near), query), near, scores))
-                if found:
-                    columns = [pa.array(np.concatenate(part)) for part in zip(*found)]
-                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "id", "score"])
-
-        return rows.mapInArrow(compare, "query_id long, id long, score double")
-
-    blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    of_block = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    found = reduce(DataFrame.unionByName, (search(asked.where(of_block == b).collect()) for b in range(blocks)))
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "id")
-    return (
-        found.withColumn("rank", F.row_number().over(nearest_first))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+    members = stored(_in_leaves(rows.withColumn("row", F.monotonically_increasing_id()), forest, width), "leaf-members")
+    leaf = ["tree", "leaf"]
+    parts = members.groupBy(*leaf).agg(F.ceil(F.count("*") / LEAF_PART).cast("int").alias("parts"))
+    parts = F.broadcast(parts)  # a row for each leaf, of which the sample's size allows few
+    own_part = F.pmod(F.xxhash64("id", "vector"), F.col("parts")).cast("int").alias("part")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    asked = rows.where(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = _in_leaves(asked, forest, width, int(searched * len(sample)))
+
+    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
+        ids, points = others.column("id").to_numpy(), matrix(others.column("vector"), width)
+        lengths = (points**2).sum(axis=1)
+        numbers = others.column("row").to_numpy()
+        found = [(ids[:0], ids[:0], ids[:0], np.zeros(0))]
+        for query, point in zip(own.column("id").to_numpy(), matrix(own.column("vector"), width)):
+            at = np.flatnonzero(ids != query)
+            near, scores = _nearest(point, ids[at], points[at], (lengths - 2 * points @ point)[at], k)
+            found.append((np.full(len(near), query), numbers[at[near]], ids[at[near]], scores))
+        return pa.table([pa.array(np.concatenate(part)) for part in zip(*found)], ["query_id", "row", "id", "score"])
+
+    found = (
+        asked.join(parts, leaf)
+        .select("id", "vector", *leaf, every_part)
+        .groupBy(*leaf, "part")
+        .cogroup(members.join(parts, leaf).select("id", "row", "vector", *leaf, own_part).groupBy(*leaf, "part"))
+        .applyInArrow(compare, "query_id long, row long, id long, score double")
+        .distinct()  # a vector may share leaves of several trees with a query
+    )
+    return ranked(found, k, F.col("score"), F.col("id")).select(
+        "query_id", "rank", F.col("id").alias(id_column), "score"
     )
 
 
