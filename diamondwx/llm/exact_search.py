@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondwx.llm.samples import spread_sample
 from diamondwx.llm.stored import stored
-from diamondwx.llm.vectors import is_finite, lists, matrix, ranked, spread_sample
+from diamondwx.llm.vectors import is_finite, lists, matrix, ranked
 from diamondwx.sources.tables import read_table
 
 #: Rows of one task's candidates, and of the queries that it answers.

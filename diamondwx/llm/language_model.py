@@ -227,8 +227,7 @@ def score_documents(documents: DataFrame, training: DataFrame, burn_in: int = 2,
                     block.column("doc_id"),
                     pa.array(np.bincount(texts, minlength=size)),
                     pa.array(np.bincount(own, minlength=size)),
-                    pa.array(np.bincount(own, bases[known], size)),
-                    pa.array(np.bincount(own, scores[known], size)),
+                    *(pa.array(np.bincount(own, x[known], size).astype(float)) for x in (bases, scores)),
                     *(pa.ListArray.from_arrays(ends, pa.array(x[rare].view(np.int64))) for x in (previous, words)),
                 ],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "previous", "words"],

@@ -73,14 +73,18 @@ def mix_sources(
     hash of their ids; a run of parts gets one copy more than the rest and the part where it
     ends a fraction of one, so the source meets its target but for rounding. Reruns agree.
     Null sources form a source of their own, null texts have size 0, repeated rows are
-    documents of their own, and an empty table stays empty.
+    documents of their own, and an empty table stays empty. Nothing is taken of a source
+    without words.
     """
     own = ["size", "source_size", "target", "repeats", "taken"]
-    sized = documents.drop(*own).withColumns(
-        {"size": word_count(F.col(text_column)), "_part": _part(seed, id_column), "_source": F.col(source_column)}
+    sized = documents.select(
+        F.struct(documents.drop(*own)["*"]).alias("row"),
+        word_count(F.col(text_column)).alias("size"),
+        _part(seed, id_column).alias("part"),
+        F.col(source_column).alias("source"),
     )
     parts = stored(
-        sized.groupBy(F.col("_source").alias("source"), F.col("_part").alias("part")).agg(F.sum("size").alias("size")),
+        sized.groupBy("source", "part").agg(F.sum("size").alias("size")),
         "mixing-parts",
     )
     targets = source_targets(parts.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, epochs)
@@ -90,23 +94,24 @@ def mix_sources(
     ends_here = (before <= F.col("extra")) & (F.col("extra") < F.col("reached"))
     plan = stored(
         parts.withColumn("reached", F.sum("size").over(in_order))
-        .join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("whole", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+        .join(targets.withColumnRenamed("source", "planned"), F.col("source").eqNullSafe(F.col("planned")))
+        .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
         .withColumn("extra", F.col("target") - F.col("whole") * F.col("source_size"))
-        .groupBy("_source", "source_size", "target", "whole")
+        .groupBy("planned", "source_size", "target", "whole", "extra")
         .agg(
-            F.min(F.when(ends_here, F.col("part"))).alias("_edge"),
-            F.min(F.when(ends_here, (F.col("extra") - before) / F.col("size"))).alias("_fraction"),
+            F.min(F.when(ends_here, F.col("part"))).alias("edge"),
+            F.min(F.when(ends_here, F.try_divide(F.col("extra") - before, "size"))).alias("fraction"),
         ),
         "mixing-plan",
-    ).withColumnRenamed("_source", "_planned")
+    )
 
-    partial = F.when(F.col("_part") == F.col("_edge"), F.round(F.col("_fraction") * F.col("size"))).otherwise(0)
+    partial = F.when(F.col("part") == F.col("edge"), F.round(F.col("fraction") * F.col("size"))).otherwise(0)
+    one_more = F.when((F.col("extra") > 0) & (F.col("part") < F.coalesce("edge", F.lit(PARTS))), 1).otherwise(0)
     return (
-        sized.join(plan, F.col("_source").eqNullSafe(F.col("_planned")))
-        .withColumn("repeats", F.col("whole") + F.when(F.col("_part") < F.coalesce("_edge", F.lit(PARTS)), 1).otherwise(0))
+        sized.join(plan, F.col("source").eqNullSafe(F.col("planned")))
+        .withColumn("repeats", F.col("whole") + one_more)
         .withColumn("taken", F.col("repeats") * F.col("size") + partial.cast("long"))
-        .select(*documents.drop(*own).columns, *own)
+        .select("row.*", *own)
     )
 
 

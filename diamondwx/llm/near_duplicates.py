@@ -25,10 +25,8 @@ from diamondwx.llm.words import distinct_values, mix, row_blocks, word_hashes
 from diamondwx.sources.tables import read_table
 
 BLOCK_BYTES = 4_000_000
-#: Shingles that order the rest: so many of the most frequent ones are known everywhere.
-FREQUENT = 1 << 17
-#: A frequent shingle occurs at least so often in all texts together.
-LEAST_REPEATS = 4
+#: Slots in which shingles are counted by hash, a table that every task knows, and slots summed together.
+SLOTS, PIECE = 1 << 20, 1 << 14
 #: Length of a set's sketch, and of the folded one that each listing of the set carries.
 SKETCH_LONGS, SHORT_SKETCH_LONGS = 32, 4
 #: Sizes of the blocks in which listed sets meet one of their number, and then each other.
@@ -75,45 +73,53 @@ def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts).astype(kind)))
 
 
-def frequent_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles of all documents, sorted, and how often they occur."""
+def shingle_counts(documents: DataFrame, words: int) -> np.ndarray:
+    """How many shingles of all documents fall in each of SLOTS slots.
+
+    Every task adds up one table of its own, and tables are summed piece by piece, so nothing
+    here grows with the number of different shingles.
+    """
+
+    def pieces(counts: np.ndarray) -> pa.RecordBatch:
+        own = [part.tobytes() for part in counts.reshape(-1, PIECE)]
+        return pa.RecordBatch.from_arrays([pa.array(range(len(own)), pa.int32()), pa.array(own)], ["piece", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
         for block in row_blocks(batches, "text", BLOCK_BYTES):
-            found, counts = np.unique(np.concatenate(shingle_sets(block.column("text"), words)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["shingle", "count"])
-
-    rows = (
-        documents.select("text")
-        .mapInArrow(count, "shingle long, count long")
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= LEAST_REPEATS)
-        .orderBy(F.desc("count"), "shingle")
-        .limit(FREQUENT)
-        .collect()
-    )
-    found = np.array([row[0] for row in rows], np.int64).view(np.uint64)
-    order = np.argsort(found)
-    return found[order], np.array([row[1] for row in rows], np.int64)[order]
+            shingles = np.concatenate(shingle_sets(block.column("text"), words))
+            counts += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        yield pieces(counts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, raw in zip(batch.column("piece").to_pylist(), batch.column("counts")):
+                totals[piece] = totals.get(piece, 0) + np.frombuffer(raw.as_buffer(), np.int64)
+        own = [pa.array(totals, pa.int32()), pa.array([counts.tobytes() for counts in totals.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(own, ["piece", "counts"])
+
+    schema = "piece int, counts binary"
+    found = documents.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema).collect()
+    counts = np.zeros((SLOTS // PIECE, PIECE), np.int64)
+    for piece, raw in found:
+        counts[piece] = np.frombuffer(raw, np.int64)
+    return counts.ravel()
 
 
 def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Each document's text hash, number of shingles, set id, sketch and prefix of rarest shingles."""
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, words))
+    shared = documents.sparkSession.sparkContext.broadcast(shingle_counts(documents, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = frequent.value
+        counts = shared.value
         for block in row_blocks(batches, "text", BLOCK_BYTES):
             sets = shingle_sets(block.column("text"), words)
             prefixes = []
             for shingles in sets:
                 length = len(shingles) - -(-percent * len(shingles) // 100) + 1 if len(shingles) else 0
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-                    often = np.where(known[at] == shingles, counts[at], 0)
-                    shingles = shingles[np.argsort(often, kind="stable")]
-                prefixes.append(shingles[:length].view(np.int64))
+                often = counts[(shingles % np.uint64(SLOTS)).astype(np.int64)]
+                prefixes.append(shingles[np.argsort(often, kind="stable")][:length].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondwx.llm.forest import Forest
+from diamondwx.llm.samples import spread_sample
 from diamondwx.llm.stored import stored
-from diamondwx.llm.vectors import is_finite, matrix, ranked, spread_sample
+from diamondwx.llm.vectors import is_finite, matrix, ranked
 from diamondwx.sources.tables import read_table
 
 #: A leaf of more vectors is split into parts of about so many, one a task.

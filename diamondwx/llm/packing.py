@@ -6,7 +6,6 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,10 @@ from pyspark.sql import functions as F
 from diamondwx.llm.words import BYTE_CODES, hash_spans, row_blocks, text_bytes
 from diamondwx.sources.tables import read_table
 
-#: Bytes of text packed together: enough for about a thousand sequences.
-BLOCK_BYTES = 8_000_000
+#: Bytes of text packed together: enough for some four hundred sequences.
+BLOCK_BYTES = 3_000_000
+#: Pieces of text tokenized in one call, as the tokenizer's results take much memory.
+PIECES = 20_000
 #: First bytes of white space outside ASCII; no text is cut before them.
 _NO_CUT = [0xC2, 0xE1, 0xE2, 0xE3]
 _VISIBLE = np.zeros(256, bool)
@@ -54,7 +55,7 @@ class PieceTokenizer:
     at most ``remember`` pieces; it is emptied when full.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 2_000_000):
+    def __init__(self, vocabulary: str, remember: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -66,10 +67,12 @@ class PieceTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        ids = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        lots = (pieces[begin : begin + PIECES] for begin in range(0, len(pieces), PIECES))
+        encoded = (self.tokenizer.encode_batch_fast(lot, add_special_tokens=False) for lot in lots)
+        ids = [np.array(piece.ids, np.uint32) for lot in encoded for piece in lot]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         begins = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
+        self.ids = np.concatenate([self.ids, *ids])
         merged = np.append(self.hashes, hashes)
         order = np.argsort(merged)
         self.hashes = merged[order]

@@ -11,6 +11,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from diamondwx.llm.samples import LabelledSample, labelled_sample
 from diamondwx.llm.words import text_bytes
@@ -71,10 +72,15 @@ class QualityModel:
 
 
 def rising_curve(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-decreasing steps closest to the weighted points (isotonic regression)."""
+    """The non-decreasing steps closest to the weighted points (isotonic regression).
+
+    Points of equal x are one point, at their mean.
+    """
     steps: list[np.ndarray] = []
-    for i in np.argsort(x, kind="stable"):
-        steps.append(np.array([weights[i], weights[i] * x[i], weights[i] * y[i]]))
+    values, own = np.unique(x, return_inverse=True)
+    totals, heights = np.bincount(own, weights), np.bincount(own, weights * y)
+    for value, total, height in zip(values, totals, heights):
+        steps.append(np.array([total, total * value, height]))
         while len(steps) > 1 and steps[-2][2] * steps[-1][0] >= steps[-1][2] * steps[-2][0]:
             last = steps.pop()
             steps[-1] = steps[-1] + last
@@ -106,22 +112,21 @@ def fit_quality_model(sample: LabelledSample) -> QualityModel:
 def score_quality(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
     """All rows and columns of documents, and quality_score: the probability of label 1.
 
-    Whole texts are compressed; null texts score as empty ones. A column of that name is
-    replaced. An empty table stays empty.
+    Whole texts are compressed; null texts score as empty ones and equal texts alike. A column
+    of that name is replaced, and all others are kept. An empty table stays empty.
     """
     fitted = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.schema.names
-            data, bounds = text_bytes(batch.column(names.index("_text")))
+            data, bounds = text_bytes(batch.column("text"))
             raw, ends = memoryview(data), bounds.tolist()
             scores = fitted.value.scores(raw[a:b].tobytes() for a, b in zip(ends, ends[1:]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*names[:-1], "quality_score"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], ["row", "quality_score"])
 
-    kept = documents.drop("quality_score")
-    schema = kept.schema.add("quality_score", "double")
-    return kept.withColumn("_text", F.col(text_column)).mapInArrow(score, schema)
+    rows = documents.select(F.struct(documents.drop("quality_score")["*"]).alias("row"), F.col(text_column).alias("text"))
+    schema = StructType([rows.schema["row"], StructField("quality_score", DoubleType())])
+    return rows.mapInArrow(score, schema).select("row.*", "quality_score")
 
 
 def held_out(id_column: str = "doc_id"):
@@ -130,10 +135,10 @@ def held_out(id_column: str = "doc_id"):
 
 
 def fit_on_labels(
-    documents: DataFrame, labels: DataFrame, per_class: int = 2000, characters: int = 50_000
+    documents: DataFrame, labels: DataFrame, per_class: int = 2000
 ) -> QualityModel:
     """Fit on up to ``per_class`` labelled documents of each class that aren't held out."""
-    return fit_quality_model(labelled_sample(documents, labels.where(~held_out()), "quality", per_class, characters))
+    return fit_quality_model(labelled_sample(documents, labels.where(~held_out()), "quality", per_class))
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

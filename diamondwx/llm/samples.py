@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spread_sample(rows: DataFrame, limit: int, key: str = "id") -> DataFrame:
+    """Up to ``limit`` rows, those whose keys have the lowest hashes.
+
+    Hashes well above the expected limit are left out before rows are sorted, so what leaves
+    the tasks doesn't grow with their number.
+    """
+    half_range, total = float(1 << 63), rows.count()
+    order = F.xxhash64(key)
+    if total > 4 * limit:
+        rows = rows.where(order < int(half_range * (4 * limit / total - 1)))
+    return rows.orderBy(order, key).limit(limit)
+
+
 @dataclass
 class LabelledSample:
     """Texts of both classes, and the share of label 1 among all labelled documents."""
@@ -22,15 +35,13 @@ def labelled_sample(
     labels: DataFrame,
     label_column: str,
     per_class: int,
-    characters: int,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> LabelledSample:
     """Up to ``per_class`` labelled documents of each class, chosen by a hash of their ids.
 
-    Of a text longer than ``characters``, that much is taken, so the sample's size is bounded
-    whatever the tables hold. Ids with contradicting labels, labels other than 0 and 1 and
-    null texts are left out; repeated rows count once.
+    Texts are taken whole. Ids with contradicting labels, labels other than 0 and 1 and null
+    texts are left out; repeated rows count once.
     """
     agreed = (
         labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
@@ -40,10 +51,10 @@ def labelled_sample(
         .select("id", "label")
     )
     counts = dict(agreed.groupBy("label").count().collect())
-    of_class = [agreed.where(F.col("label") == c).orderBy(F.xxhash64("id"), "id").limit(per_class) for c in (0, 1)]
+    of_class = [spread_sample(agreed.where(F.col("label") == c), per_class) for c in (0, 1)]
     chosen = F.broadcast(of_class[0].unionByName(of_class[1]))
     rows = (
-        documents.select(F.col(id_column).alias("id"), F.substring(text_column, 1, characters).alias("text"))
+        documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         .where("text is not null")
         .join(chosen, "id")
         .groupBy("id", "label")

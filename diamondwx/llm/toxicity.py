@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from diamondwx.llm.samples import LabelledSample, labelled_sample
 from diamondwx.llm.words import distinct_values, mix, owners, row_blocks, word_hashes
@@ -102,21 +103,20 @@ def fit_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """All rows and columns of documents, and toxicity_score: the probability of label 1.
 
-    Whole texts count; null texts score as empty ones. A column of that name is replaced. An
-    empty table stays empty.
+    Whole texts count; null texts score as empty ones and equal texts alike. A column of that
+    name is replaced, and all others are kept. An empty table stays empty.
     """
     fitted = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense = fitted.value.dense()
-        for block in row_blocks(batches, "_text", BLOCK_BYTES):
-            scores = fitted.value.scores(block.column("_text"), dense)
-            names = [*block.schema.names[:-1], "toxicity_score"]
-            yield pa.RecordBatch.from_arrays([*block.columns[:-1], pa.array(scores)], names)
+        for block in row_blocks(batches, "text", BLOCK_BYTES):
+            scores = fitted.value.scores(block.column("text"), dense)
+            yield pa.RecordBatch.from_arrays([block.column("row"), pa.array(scores)], ["row", "toxicity_score"])
 
-    kept = documents.drop("toxicity_score")
-    schema = kept.schema.add("toxicity_score", "double")
-    return kept.withColumn("_text", F.col(text_column)).mapInArrow(score, schema)
+    rows = documents.select(F.struct(documents.drop("toxicity_score")["*"]).alias("row"), F.col(text_column).alias("text"))
+    schema = StructType([rows.schema["row"], StructField("toxicity_score", DoubleType())])
+    return rows.mapInArrow(score, schema).select("row.*", "toxicity_score")
 
 
 def held_out(id_column: str = "doc_id"):
@@ -124,16 +124,14 @@ def held_out(id_column: str = "doc_id"):
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_scores(
-    spark: SparkSession, base_dir: str, per_class: int = 4000, characters: int = 20_000
-) -> DataFrame:
+def toxicity_scores(spark: SparkSession, base_dir: str, per_class: int = 4000) -> DataFrame:
     """Every document's probability of being toxic; predicted is 1 from 0.5 on.
 
     The model learns from up to ``per_class`` labelled documents of each class.
     """
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").where(~held_out())
-    model = fit_toxicity_model(labelled_sample(documents, labels, "toxic", per_class, characters))
+    model = fit_toxicity_model(labelled_sample(documents, labels, "toxic", per_class))
     return score_toxicity(documents, model).select(
         "doc_id",
         F.coalesce(held_out(), F.lit(False)).alias("held_out"),

@@ -14,19 +14,6 @@ def is_finite(vector: Column) -> Column:
     return vector.isNotNull() & ~odd
 
 
-def spread_sample(rows: DataFrame, limit: int, key: str = "id") -> DataFrame:
-    """Up to ``limit`` rows, those whose keys have the lowest hashes.
-
-    Hashes well above the expected limit are left out before rows are sorted, so what leaves
-    the tasks doesn't grow with their number.
-    """
-    half_range, total = float(1 << 63), rows.count()
-    order = F.xxhash64(key)
-    if total > 4 * limit:
-        rows = rows.where(order < int(half_range * (4 * limit / total - 1)))
-    return rows.orderBy(order, key).limit(limit)
-
-
 def matrix(column: pa.Array | pa.ChunkedArray, width: int, kind: type = np.float64) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
     if isinstance(column, pa.ChunkedArray):

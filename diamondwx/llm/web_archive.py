@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondwx.llm.samples import spread_sample
 from diamondwx.llm.stored import stored
 from diamondwx.session import output_path
 from diamondwx.sources.tables import read_table
@@ -27,6 +28,8 @@ SEPARATOR = struct.pack("<II", SKIPPABLE_MAGIC, 0)
 #: Smaller payloads are always stored: a reference would hardly be shorter.
 LEAST_SHARED_BYTES = 100
 DICTIONARY_BYTES, SAMPLE_PAGES, SAMPLE_BYTES = 1 << 16, 1000, 10_000
+#: Bytes of payloads in an archive, which is read back in one piece.
+ARCHIVE_BYTES = 64_000_000
 
 
 def _urn(page_id: int | None) -> str:
@@ -101,23 +104,18 @@ def read_frames(archive: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def write_archives(pages: DataFrame, path: str, archive_rows: int = 5000) -> None:
+def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record for each row of pages to new archives under path.
 
     pages has page_id (long), url and html. Of equal payloads of at least LEAST_SHARED_BYTES,
     that of the smallest page_id is a response and the others revisit it; rows that repeat
     that page_id are responses, too. Null texts are empty payloads. An archive holds about
-    ``archive_rows`` records, and its dictionary is built from a bounded sample of pages.
+    ``archive_bytes`` of payloads, and its dictionary is built from a bounded sample of pages.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    sample = (
-        pages.where("html is not null")
-        .orderBy(F.xxhash64("page_id"), "page_id")
-        .select(F.substring("html", 1, SAMPLE_BYTES))
-        .limit(SAMPLE_PAGES)
-    )
-    texts = [row[0].encode() for row in sample.collect()]
+    beginnings = pages.where("html is not null").select("page_id", F.substring("html", 1, SAMPLE_BYTES).alias("text"))
+    texts = [row["text"].encode() for row in spread_sample(beginnings, SAMPLE_PAGES, "page_id").collect()]
     try:
         content = zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few pages to choose from
@@ -150,10 +148,11 @@ def write_archives(pages: DataFrame, path: str, archive_rows: int = 5000) -> Non
             leading = []
 
     records = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    archives = max(1, -(-digests.count() // archive_rows))
+    archives = (digests.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes + 1
+    dealt = [frame.repartition(archives, "page_id", "digest") for frame in (records, revisits)]
     (
-        records.join(revisits, ["page_id", "digest"], "left")
-        .repartition(archives, F.xxhash64("page_id", "digest"))
+        dealt[0]
+        .join(dealt[1], ["page_id", "digest"], "left")
         .mapInArrow(encode, "frame binary")
         .select(F.col("frame").cast("string"))
         .write.option("lineSep", SEPARATOR.decode("latin-1"))

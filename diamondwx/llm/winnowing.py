@@ -8,16 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from diamondwx.llm.stored import stored
-from diamondwx.sources.tables import read_table
-
 GRAM, WINDOW = 3, 4
 WORD = r"[^\x20\x09-\x0D]+"
-#: A kept hash and its place share one number: the hash above, the distance from the last place below.
-PLACE_BITS = 27
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -42,7 +37,6 @@ def winnow(text: Column) -> Column:
     have none.
     """
     words = F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
-    last = (1 << PLACE_BITS) - 1
 
     def grams(hashes: Column) -> Column:
         rolled = hashes
@@ -50,10 +44,6 @@ def winnow(text: Column) -> Column:
             rolled = _joined(rolled, hashes, distance, lambda a, b: F.xxhash64(a, b))
         return _first(rolled, GRAM - 1)
 
-    def with_place(gram: Column, place: Column) -> Column:
-        high = F.shiftleft(F.shiftrightunsigned(gram, PLACE_BITS + 1), PLACE_BITS)
-        return high.bitwiseOR((F.lit(last) - place).cast("long"))
-
     def lower(a: Column, b: Column) -> Column:
         return F.least(a, b)
 
@@ -61,15 +51,17 @@ def winnow(text: Column) -> Column:
         pairs = _joined(values, values, 1, lower)
         return _first(_let(pairs, lambda two: _joined(two, two, 2, lower)), WINDOW - 1)
 
-    kept = _let(F.transform(words, lambda word: F.xxhash64(word)), grams)
-    kept = F.array_distinct(_let(F.transform(kept, with_place), lowest))
-    return F.transform(
-        kept,
-        lambda value: F.struct(
-            F.shiftright(value, PLACE_BITS).alias("hash"),
-            (F.lit(last) - value.bitwiseAND(F.lit(last))).cast("int").alias("place"),
-        ),
-    )
+    def kept(hashes: Column) -> Column:
+        def place(least: Column, begin: Column) -> Column:
+            found = F.lit(0)
+            for distance in range(1, WINDOW):
+                found = F.when(F.get(hashes, begin + distance) == least, distance).otherwise(found)
+            return begin + found
+
+        places = F.array_distinct(F.transform(lowest(hashes), place))
+        return F.transform(places, lambda at: F.struct(F.get(hashes, at).alias("hash"), at.alias("place")))
+
+    return _let(_let(F.transform(words, lambda word: F.xxhash64(word)), grams), kept)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -78,68 +70,3 @@ def likeness(first: Column, second: Column) -> Column:
     common = F.size(F.array_intersect(a, b))
     either = F.size(a) + F.size(b) - common
     return F.when(either == 0, 1.0).otherwise(common / either)
-
-
-def following_ids(documents: DataFrame, id_column: str) -> DataFrame:
-    """Each distinct id with the next larger one; the largest is followed by the smallest.
-
-    Ids are dealt out in ranges, so no task sorts them all.
-    """
-    ids = documents.select(F.col(id_column).alias("id")).where("id is not null").distinct()
-    ranges = stored(ids.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "id-ranges")
-    firsts = ranges.groupBy("part").agg(F.min("id").alias("first"))
-    in_order = Window.orderBy("part")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = firsts.select(
-        "part", F.coalesce(F.lead("first").over(in_order), F.min("first").over(everything)).alias("after")
-    )
-    following = F.lead("id").over(Window.partitionBy("part").orderBy("id"))
-    return (
-        ranges.withColumn("next", following)
-        .join(F.broadcast(firsts), "part")
-        .select("id", F.coalesce("next", "after").alias("next"))
-    )
-
-
-def edited_documents(documents: DataFrame) -> DataFrame:
-    """Documents with the text of the next one by doc_id, and an edited text of their own.
-
-    The edited text has its second half replaced by as much of the next document's beginning.
-    Where several rows share the next id, the least text counts. Rows without an id are
-    followed by an empty text.
-    """
-    own = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = own.where("doc_id is not null")
-    following = stored(following_ids(documents, "doc_id"), "following-ids")
-    before = known.join(following.select(F.col("next").alias("doc_id"), F.col("id").alias("before")), "doc_id")
-    nexts = before.groupBy("doc_id", "before").agg(F.min("text").alias("next_text"))
-    paired = known.join(nexts.select(F.col("before").alias("doc_id"), "next_text"), "doc_id")
-    paired = paired.unionByName(own.where("doc_id is null").withColumn("next_text", F.lit("")))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next_text", F.lit(1), half))
-    return paired.withColumn("edited_text", edited)
-
-
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, and how alike these and the next are."""
-    kept = edited_documents(read_table(spark, base_dir, "documents")).select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-        winnow(F.col("text")).alias("own"),
-        winnow(F.col("edited_text")).alias("edited"),
-        winnow(F.col("next_text")).alias("next"),
-    )
-
-    def printed(fingerprint: str) -> Column:
-        return F.array_join(F.transform(fingerprint, lambda x: F.lower(F.hex(x["hash"]))), " ")
-
-    return kept.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        printed("own").alias("fingerprint"),
-        printed("edited").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
-    )

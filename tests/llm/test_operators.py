@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from diamondwx.llm import language_model, neighbours, packing, quality, toxicity, web_archive
 from diamondwx.llm.mixing import mix_sources, repeat_documents, source_targets
-from diamondwx.llm.near_duplicates import drop_near_duplicates, frequent_shingles, near_duplicate_groups
+from diamondwx.llm.near_duplicates import SLOTS, drop_near_duplicates, near_duplicate_groups, shingle_counts
 from diamondwx.llm.personal_data import KINDS, find_personal_data, fit_span_model, redact
 from diamondwx.llm.samples import LabelledSample
 from diamondwx.llm.winnowing import GRAM, WINDOW, winnow
@@ -172,6 +172,22 @@ def test_shared_passages_share_a_fingerprint(spark):
     assert kept[0] & kept[1] and len(kept[2]) == 1 and not kept[3] and not kept[4]
 
 
+def test_fingerprints_equal_a_sliding_window(spark):
+    texts = [sentence(i, 10 * i) for i in range(1, 20)] + ["a " * 50, "a b " * 40, "é  x\ty"]
+    grams = F.expr("transform(sequence(0, size(w) - 3), i -> xxhash64(xxhash64(get(w, i), get(w, i + 1)), get(w, i + 2)))")
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    frame = frame.withColumn("w", F.expr("transform(regexp_extract_all(text, '[^\\\\x20\\\\x09-\\\\x0D]+', 0), x -> xxhash64(x))"))
+    for row in frame.select("text", F.when(F.size("w") >= 3, grams).alias("grams"), winnow(F.col("text")).alias("kept")).collect():
+        if not row.grams:
+            continue
+        places = []
+        for begin in range(max(1, len(row.grams) - WINDOW + 1)):
+            window = row.grams[begin : begin + WINDOW]
+            place = begin + max(i for i, x in enumerate(window) if x == min(window))
+            places += [place] if place not in places else []
+        assert [(x.hash, x.place) for x in row.kept] == [(row.grams[i], i) for i in places]
+
+
 def test_language_model_prefers_likely_texts(documents, nothing):
     scores = {row.doc_id: row for row in language_model.score_documents(documents, documents).collect()}
     assert scores[0].n_tokens == scores[1].n_tokens == 1 and scores[5].n_tokens == 401
@@ -211,10 +227,41 @@ def test_different_texts_of_one_id_are_kept(spark):
     assert sorted((row.doc_id, row.text or "") for row in kept) == sorted([(1, a), (1, b), (2, c), (4, "")])
 
 
-def test_shingles_spread_over_partitions_are_frequent(spark):
+def test_shingles_are_counted_over_all_partitions(spark):
     rows = spark.range(8, numPartitions=8).select(F.concat(F.lit("one two three x"), "id").alias("text"))
-    shingles, counts = frequent_shingles(rows, 3)
-    assert len(shingles) == 1 and counts.tolist() == [8]
+    counts = shingle_counts(rows, 3)
+    assert len(counts) == SLOTS and counts.sum() == 16 and counts.max() == 8
+    assert shingle_counts(rows.where("false"), 3).sum() == 0
+
+
+def test_sources_without_words_and_clashing_columns(spark):
+    rows = [(1, None, "a", "x"), (2, " ", "a", "x"), (3, "one two", "b", "x"), (4, "", "b", "x"), (5, "one", None, "x")]
+    names = ["_text", "text2", "row", "whole", "part", "planned", "extra"]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, x string")
+    frame = frame.select("*", *(F.col("x").alias(name) for name in names))
+    mixed = {row.doc_id: row for row in mix_sources(frame).collect()}
+    assert [mixed[i].taken for i in (1, 2, 4)] == [0, 0, 0] and mixed[1].repeats == mixed[2].repeats == 0
+    assert mixed[4].repeats <= 2 and mixed[3].taken in (2, 3)
+    sample = LabelledSample(["one", "two"] * 5, [0, 1] * 5, 0.5)
+    for scored in (
+        quality.score_quality(frame, quality.fit_quality_model(sample)),
+        toxicity.score_toxicity(frame, toxicity.fit_toxicity_model(sample)),
+    ):
+        assert scored.columns[:-1] == frame.columns and {row["_text"] for row in scored.collect()} == {"x"}
+
+
+def test_equal_texts_score_the_share_of_their_labels(spark):
+    texts = ["the very same text of both classes"] * 40
+    model = quality.fit_quality_model(LabelledSample(texts, [0, 1] * 20, 0.5))
+    frame = spark.createDataFrame([(texts[0],)], "text string")
+    assert quality.score_quality(frame, model).first().quality_score == pytest.approx(0.5)
+
+
+def test_language_model_scores_texts_without_known_pairs(spark):
+    rows = spark.createDataFrame([(1, "new words"), (2, None)], "doc_id long, text string")
+    for training in (rows.where("false"), rows.where("doc_id = 2")):
+        scores = {row.doc_id: row for row in language_model.score_documents(rows, training).collect()}
+        assert scores[1].n_tokens == 3 and np.isfinite(scores[1].score) and scores[2].n_tokens == 1
 
 
 def test_sets_are_compared_by_whole_hashes(spark):
