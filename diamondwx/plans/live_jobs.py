@@ -86,7 +86,8 @@ def today_forecast_pick(spark: SparkSession, base_dir: str) -> DataFrame:
     return outlook.today_forecast_pick(daily_docs(t), t.sites)
 
 
-def _monthly(t: Tables):
+def monthly_baselines(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Monthly weather and game averages of every park."""
     w = enriched_weather(t.gameday_weather)
     wm = base.weather_means(w, "temperature_2m_mean_fahrenheit", "windspeed_10m_max_mph", None,
                             by_month=True)
@@ -98,7 +99,7 @@ def month_baseline_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each observation with its park's baselines for its local calendar month."""
     t = Tables(spark, base_dir)
     flat = observations.observation_flatten(t.observation_docs)
-    wm, gm = _monthly(t)
+    wm, gm = monthly_baselines(t)
     out = cmp.month_baseline_lookup(flat, t.sites, wm, gm)
     return out.select("obs_id", "site_id", "month_number", "weather_temperature", "game_runs",
                       "game_home_runs", "game_time_minutes")
@@ -108,7 +109,7 @@ def temperature_vs_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current temperature against its park's monthly mean."""
     t = Tables(spark, base_dir)
     flat = cond.observation_normalize(observations.observation_flatten(t.observation_docs))
-    wm, gm = _monthly(t)
+    wm, gm = monthly_baselines(t)
     looked = cmp.month_baseline_lookup(flat, t.sites, wm, gm).withColumnRenamed(
         "weather_temperature", "monthly_temperature")
     return cmp.temperature_vs_baseline(looked)

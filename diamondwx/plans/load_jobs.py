@@ -7,12 +7,15 @@ reruns switch each table to a new folder with the same content.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diamondwx.operators import baselines as base
 from diamondwx.operators.enrich import weather_enrich
 from diamondwx.operators.loading import coerce_loaded
+from diamondwx.operators.profiles import table_profile
 from diamondwx.operators.roles import SCORED_ROLES, detect_roles
 from diamondwx.plans.game_jobs import earliest_joined_days, print_loaded
 from diamondwx.plans.sql_fragments import parse_date
@@ -144,6 +147,15 @@ def source_table_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_tables(ranking_candidates(spark, base_dir))
 
 
+def table_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same summary of every loaded table, whatever columns it has."""
+    profiles = []
+    for name, rows in ranking_candidates(spark, base_dir).items():
+        roles = detect_roles([c for c in rows.columns if c != "site_id"])
+        profiles.append(table_profile(rows, roles).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write enriched weather as header CSV and return the files read back."""
     enriched = weather_enrich(Tables(spark, base_dir).gameday_weather)

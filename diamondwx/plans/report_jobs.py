@@ -9,6 +9,7 @@ clock is never read inside an operator.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from diamondwx.plans.load_jobs import rank_tables, ranking_candidates, table_mat
 from diamondwx.plans.weather_jobs import enriched_weather
 from diamondwx.session import shared_dir
 from diamondwx.sources import observations
-from diamondwx.sources.sinks import publish_table, write_json_documents, write_quarantine
+from diamondwx.sources.sinks import publish_table, write_document_sets, write_json_documents, write_quarantine
 from diamondwx.sources.tables import Tables
 
 AS_OF_CONF = "spark.diamondwx.asOf"
@@ -161,6 +162,30 @@ def today_forecast_report(spark: SparkSession, base_dir: str, as_of=None, write:
                     "analytics.today_forecast_report", write)
 
 
+def analytics_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Refresh all reports on history with one ``as_of``, and count the documents of each park.
+
+    The four sets of documents are published together: after a failed run the earlier ones are
+    all still there. Forecasts that can't be similarity targets go to a quarantine.
+    """
+    forecasts = Tables(spark, base_dir).today_forecasts
+    stamp = as_of_column(spark, as_of, forecasts, "generated_at")
+    fixed = spark.range(1).select(stamp.alias("as_of")).first()["as_of"]
+    reports = {
+        "analytics": ("analytics.analytics_report", analytics_report),
+        "weather_averages": ("analytics.weather_averages_report", weather_averages_report),
+        "ball_averages": ("analytics.game_averages_report", game_averages_report),
+        "forecast_similarity": ("analytics.similarity_report", similarity_report),
+    }
+    write_quarantine(spark, live_jobs.target_rejections(forecasts), "forecast_targets")
+    write_document_sets(spark, {table: job(spark, base_dir, as_of=fixed, write=False) for table, job in reports.values()})
+    counts = [
+        spark.table(table).groupBy(F.lit(report).alias("report"), "site_id").agg(F.count("*").alias("document_count"))
+        for report, (table, _) in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def weather_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Rewrite every park's current-weather and today's-forecast documents.
 
@@ -179,6 +204,19 @@ def weather_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     return obs.select("site_id", "obs_id").join(docs.select("site_id", "doc_id"), "site_id", "full")
 
 
+def _is_target() -> Column:
+    return (F.col("high_temperature_f").isNotNull() & F.col("wind_speed_mph").isNotNull()
+            & F.col("wind_direction_degrees").isNotNull())
+
+
+def document_targets(picks: DataFrame) -> DataFrame:
+    """Similarity targets of the forecast documents whose pick has all three values."""
+    return picks.where(_is_target()).select(
+        "doc_id", "site_id", F.col("high_temperature_f").alias("target_temperature_f"),
+        F.col("wind_speed_mph").alias("target_wind_speed_mph"),
+        F.col("wind_direction_degrees").alias("target_wind_direction_degrees"))
+
+
 def forecast_to_similar_games(spark: SparkSession, base_dir: str, as_of=None, write: bool = True) -> DataFrame:
     """From raw daily forecasts: pick today's period, validate the target and summarise
     similar-weather games at that park, one row per accepted document."""
@@ -187,12 +225,8 @@ def forecast_to_similar_games(spark: SparkSession, base_dir: str, as_of=None, wr
     if write:
         shared_dir(spark)
         picks = picks.checkpoint()
-    ok = (F.col("high_temperature_f").isNotNull() & F.col("wind_speed_mph").isNotNull()
-          & F.col("wind_direction_degrees").isNotNull())
-    targets = picks.where(ok).select(
-        "doc_id", "site_id", F.col("high_temperature_f").alias("target_temperature_f"),
-        F.col("wind_speed_mph").alias("target_wind_speed_mph"),
-        F.col("wind_direction_degrees").alias("target_wind_direction_degrees"))
+    ok = _is_target()
+    targets = document_targets(picks)
     summary = sim.summarise_matches(targets, hist.history_profile(t.games, t.gameday_weather),
                                     target_key="doc_id")
     if write:

@@ -68,20 +68,28 @@ def rejection_reason(daily: Column, is_object: Column) -> Column:
 
 def archive_payload_checks(payloads: DataFrame) -> DataFrame:
     """One row per rejected payload with its reason."""
-    p = parse_archive(payloads)
-    return p.select("payload_id", "site_id",
+    return rejected(parse_archive(payloads))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed payloads that cannot yield rows, with the reason."""
+    return parsed.select("payload_id", "site_id",
                     rejection_reason(F.col("daily"), F.col("_is_object")).alias("reason")
                     ).where(F.col("reason").isNotNull())
 
 
 def daily_archive_unnest(payloads: DataFrame) -> DataFrame:
-    """One row per accepted payload and distinct date, the last repeat winning.
+    """One row per accepted payload and distinct date, the last repeat winning."""
+    return accepted_days(parse_archive(payloads))
+
+
+def accepted_days(parsed: DataFrame) -> DataFrame:
+    """The distinct dates of the parsed payloads that can yield rows.
 
     Each response's days are sorted by date and position inside the row; a day is kept when
     the one after it has another date.
     """
-    p = parse_archive(payloads)
-    p = p.where(rejection_reason(F.col("daily"), F.col("_is_object")).isNull())
+    p = parsed.where(rejection_reason(F.col("daily"), F.col("_is_object")).isNull())
     daily = F.col("daily").withField("weather_code", F.coalesce("_codes", "daily.weather_code"))
     p = p.select("payload_id", "site_id", "fetched_at", daily.alias("daily"))
 

@@ -19,6 +19,8 @@ from diamondwx.session import output_path
 
 NAMESPACES = ("raw", "analytics", "main")
 
+JSON_FORMAT = {"ignoreNullFields": "false"}
+
 
 def run_id() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -45,10 +47,15 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "par
     columns or types it is registered anew. ``read_options`` are the table's own format options
     where they differ from those of the writer.
     """
-    if "." in name:
-        ensure_namespaces(spark, [name.split(".")[0]])
     path = version_path(spark, "tables", name)
     df.write.format(fmt).options(**(options or {})).save(path)
+    return _switch_table(spark, df, name, path, fmt, options or {} if read_options is None else read_options)
+
+
+def _switch_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: str, read_options: dict) -> str:
+    """Point catalog table ``name`` at a folder that holds the rows of ``df``."""
+    if "." in name:
+        ensure_namespaces(spark, [name.split(".")[0]])
     if spark.catalog.tableExists(name):
         if spark.table(name).dtypes == df.dtypes:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -57,8 +64,7 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "par
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} has other columns and owns its files, so it isn't replaced")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema,
-                              **(options or {} if read_options is None else read_options))
+    spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema, **read_options)
     return path
 
 
@@ -73,7 +79,20 @@ def write_json_documents(spark: SparkSession, df: DataFrame, name: str) -> str:
     The documents become catalog table ``name``; republishing switches the table to
     the new folder as a whole.
     """
-    return publish_table(spark, df, name, fmt="json", options={"ignoreNullFields": "false"})
+    return publish_table(spark, df, name, fmt="json", options=JSON_FORMAT)
+
+
+def write_document_sets(spark: SparkSession, sets: dict[str, DataFrame]) -> None:
+    """Publish several sets of documents together, each as ``write_json_documents`` does.
+
+    No table is switched before all sets are written, so a run that fails while it computes or
+    writes leaves every earlier set as it was.
+    """
+    paths = {name: version_path(spark, "tables", name) for name in sets}
+    for name, df in sets.items():
+        df.write.format("json").options(**JSON_FORMAT).save(paths[name])
+    for name, df in sets.items():
+        _switch_table(spark, df, name, paths[name], "json", JSON_FORMAT)
 
 
 CSV_FORMAT = {
