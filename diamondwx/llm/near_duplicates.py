@@ -30,7 +30,7 @@ SLOTS, PIECE = 1 << 20, 1 << 14
 #: Length of a set's sketch, and of the folded one that each listing of the set carries.
 SKETCH_LONGS, SHORT_SKETCH_LONGS = 32, 4
 #: Sizes of the blocks in which listed sets meet one of their number, and then each other.
-STAR_BLOCK, FIRST_BLOCK, BLOCK_GROWTH = 64, 8, 16
+STAR_BLOCK, FIRST_BLOCK, BLOCK_GROWTH = 64, 64, 64
 #: Sets compared with another one in a task at a time.
 COMPARED_TOGETHER = 64
 #: Slots of document ids by which texts are left out before the others are shuffled.
@@ -298,6 +298,17 @@ def near_duplicate_groups(
     )
 
 
+def _rounds(longest: int) -> Iterator[tuple[int, bool]]:
+    """Sizes of the blocks in which sets of one list meet, and whether all of them do or only one with the rest."""
+    block_size = FIRST_BLOCK
+    if longest > 1:
+        yield STAR_BLOCK, False
+        yield block_size, True
+    while block_size < longest:
+        block_size *= BLOCK_GROWTH
+        yield block_size, True
+
+
 def _grouped(narrow: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's doc_id, _text_hash, n_shingles, node, and first: the smallest doc_id of its group and that one's node."""
     signatures = stored(_signatures(narrow, shingle_words, percent), "signatures")
@@ -310,27 +321,28 @@ def _grouped(narrow: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     postings = stored(_postings(distinct), "postings")
     longest = postings.agg(F.max("listed")).first()[0] or 0
 
-    groups, block_size, compared = None, STAR_BLOCK, 1
-    while compared < longest:
-        pairs = _candidates(postings.where(F.col("listed") > compared), groups, block_size, percent)
+    groups = narrow.sparkSession.createDataFrame([], "node long, label long, members int")
+    compared = 1
+    for block_size, among_groups in _rounds(longest):
+        listed = postings.where(F.col("listed") > compared)
+        pairs = _candidates(listed, groups if among_groups else None, block_size, percent)
         pairs = stored(_close_pairs(pairs, distinct, percent), "pairs")
+        compared = block_size if among_groups else compared
+        if pairs.isEmpty():
+            continue
         links = stored(_similar(narrow, distinct, pairs, shingle_words, percent).toDF("label", "node"), "links")
-        known = links if groups is None else links.unionByName(groups.select("node", "label"))
-        labels = connected_components(known)
+        if links.isEmpty():
+            continue
+        labels = connected_components(links.unionByName(groups.select("node", "label")))
         sizes = labels.groupBy("label").agg((F.count("*") + 1).cast("int").alias("members"))
         members = labels.unionByName(sizes.select(F.col("label").alias("node"), "label"))
-        if groups is None:
-            block_size = FIRST_BLOCK
-        else:
-            compared, block_size = block_size, block_size * BLOCK_GROWTH
         groups = stored(members.join(sizes, "label").select("node", "label", "members"), "groups")
 
     found = distinct.select("node", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "node")).alias("first"))
-    if groups is not None:
-        grouped = found.join(groups, "node")
-        smallest = grouped.groupBy("label").agg(F.min("first").alias("smallest"))
-        of_node = stored(grouped.join(smallest, "label").select("node", "smallest"), "group-ids")
-        found = found.join(of_node, "node", "left").select("node", F.coalesce("smallest", "first").alias("first"))
+    grouped = found.join(groups, "node")
+    smallest = grouped.groupBy("label").agg(F.min("first").alias("smallest"))
+    of_node = stored(grouped.join(smallest, "label").select("node", "smallest"), "group-ids")
+    found = found.join(of_node, "node", "left").select("node", F.coalesce("smallest", "first").alias("first"))
     return signatures.select("doc_id", "_text_hash", "n_shingles", "node").join(found, "node", "left")
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from diamondwx.llm import components
 from diamondwx.llm.conversation_trie import prefix_trie
 from diamondwx.llm.merkle import manifest, row_digest
 from diamondwx.llm.numbering import numbered
@@ -100,3 +101,13 @@ def test_trie_equals_a_plain_one(spark):
     listed = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
     assert sorted(map(tuple, prefix_trie(frame, listed).collect())) == sorted(plain_trie(conversations))
     assert prefix_trie(frame.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("links_of_a_task", [10, 1_000_000])
+def test_components_reach_along_chains_in_any_number_of_tasks(spark, monkeypatch, links_of_a_task):
+    monkeypatch.setattr(components, "TASK_LINKS", links_of_a_task)
+    links = [(i, i + 3) for i in range(60)] + [(200, 100), (100, 300), (7, 7)]
+    frame = spark.createDataFrame(links, "node long, label long").repartition(8)
+    found = {row.node: row.label for row in components.connected_components(frame).collect()}
+    assert found == {i: i % 3 for i in range(3, 63)} | {200: 100, 300: 100}
+    assert components.connected_components(frame.where("false")).count() == 0
