@@ -6,6 +6,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ class PieceTokenizer:
     at most ``remember`` pieces; it is emptied when full.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 500_000):
+    def __init__(self, vocabulary: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -69,10 +70,10 @@ class PieceTokenizer:
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         lots = (pieces[begin : begin + PIECES] for begin in range(0, len(pieces), PIECES))
         encoded = (self.tokenizer.encode_batch_fast(lot, add_special_tokens=False) for lot in lots)
-        ids = [np.array(piece.ids, np.uint32) for lot in encoded for piece in lot]
+        ids = [piece.ids for lot in encoded for piece in lot]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         begins = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, *ids])
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
         merged = np.append(self.hashes, hashes)
         order = np.argsort(merged)
         self.hashes = merged[order]
