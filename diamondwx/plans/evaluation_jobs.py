@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from diamondwx.functions.angles import circular_delta, field_sector
 from diamondwx.functions.rounding import half_away
 from diamondwx.operators.backtest import METRICS, day_outcomes, prediction_errors, unique_history
+from diamondwx.operators import effects
 from diamondwx.operators.enrich import fahrenheit, kmh_to_mph
 from diamondwx.operators.similarity import DEFAULT_TOLERANCE
 from diamondwx.plans.archive_jobs import DAILY_WEATHER_LATEST_SQL, daily_weather_latest
@@ -74,6 +75,12 @@ def scoring_by_wind(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.where("field_wind is not null").join(parks, "site_id")
 
 
+def weather_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per park and metric: what a warmer day or wind blowing out adds, and how sure that is."""
+    t = Tables(spark, base_dir)
+    return effects.weather_effects(unique_history(t.games, t.gameday_weather))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

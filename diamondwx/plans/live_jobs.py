@@ -57,7 +57,7 @@ def feels_like_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 def current_conditions_frame(spark: SparkSession, base_dir: str, keep=None) -> DataFrame:
     t = Tables(spark, base_dir)
     flat = observations.observation_flatten(t.observation_docs)
-    return cond.current_conditions(flat, t.forecast_docs, keep=keep)
+    return cond.current_conditions(flat, t.forecast_docs, keep=keep, fetched=t.observation_docs)
 
 
 def current_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,6 +71,12 @@ def comfort_rating(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.select("obs_id", "temperature_f", "humidity_percent", "rain_chance_percent", "comfort")
 
 
+def comfort_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per park, month and local hour: how warm and how comfortable it was in all observations."""
+    current = current_conditions_frame(spark, base_dir, keep=["observed_at", "fetched_at"])
+    return cond.comfort_calendar(current, Tables(spark, base_dir).sites)
+
+
 def daily_docs(t: Tables) -> DataFrame:
     return t.forecast_docs.where(F.col("kind") == "daily")
 

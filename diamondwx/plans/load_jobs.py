@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diamondwx.operators import baselines as base
+from diamondwx.operators.audit import contradictions
 from diamondwx.operators.enrich import weather_enrich
 from diamondwx.operators.loading import coerce_loaded
 from diamondwx.operators.profiles import table_profile
@@ -44,6 +45,11 @@ def gamelog_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.gamelog_ingest(Tables(spark, base_dir).raw_lines, GAMELOG_SCHEMA)
 
 
+def gamelog_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed game records whose own figures contradict each other, a row for each broken rule."""
+    return contradictions(gamelog_ingest(spark, base_dir))
+
+
 def gamelog_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the game-log records as header CSV, missing cells as NULL; return the files read back."""
     records = gamelog_ingest(spark, base_dir).drop("line_id", "source_file", "line_no")

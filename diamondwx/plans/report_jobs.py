@@ -139,7 +139,9 @@ def current_weather_report(spark: SparkSession, base_dir: str, as_of=None, write
 
 def _current_doc(spark, t: Tables, as_of, obs: DataFrame | None = None,
                  docs: DataFrame | None = None) -> DataFrame:
-    obs = latest_observations(t) if obs is None else obs
+    if obs is None:
+        shared_dir(spark)
+        obs = latest_observations(t).checkpoint()
     docs = latest_daily_docs(t) if docs is None else docs
     current = cond.current_conditions(obs, t.forecast_docs, keep=["station_id"])
     look = outlook.forecast_outlook(docs)
