@@ -2,7 +2,7 @@
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Looser
 patterns propose more candidates, on which three labelers vote: the number's format, a
-gazetteer of prefixes and domains, and the words before it. Expectation-maximisation over the
+gazetteer of domains, address ranges, card issuers and calling codes, and the words before it. Expectation-maximisation over the
 votes estimates how reliable each labeler is; the resulting probabilities train a classifier
 of span features, which decides on the candidates. Everything runs as column expressions; only
 counts of vote patterns, a table of fixed size, reach the driver.
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from diamondwx.llm.gazetteer import LISTED, RULED_OUT
 from diamondwx.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -44,13 +45,6 @@ CUES = {
     "phone": "phone|tel|call|fax|mobile|cell|contact",
 }
 COUNTER_CUES = r"version|isbn|order|invoice|serial|no\.|nr\.|id|[$€£#=]"
-# Common ends of mail domains, prefixes of payment card issuers, and prefixes of phone numbers.
-GAZETTEER = {
-    "email": r"(?:com|org|net|edu|gov|io|de|fr|es|uk)$",
-    "ip": "^(?:10|127|172|192)[.]",
-    "card": "^(?:4|5[1-5]|2[2-7]|3[47]|36|38|30[0-5]|6011|65)",
-    "phone": "^(?:[+]|00|0|1[ .-]|[(])",
-}
 # Usual ways to group the digits.
 FORMAT = {
     "email": "@",
@@ -166,9 +160,13 @@ def _by_kind(kind: Column, patterns: dict[str, str], value: Column) -> Column:
 def _votes(span: Column) -> dict[str, Column]:
     """For each labeler 1 (personal), -1 (not), or 0 (no opinion)."""
     bare = span["value"].rlike("^[0-9]+$")
+    spaced = span["kind"].isin(KINDS.index("email"), KINDS.index("ip"))
+    listed = F.when(spaced, span["value"]).otherwise(F.regexp_replace(span["value"], "[^0-9+]", ""))
     return {
         "format": F.when(_by_kind(span["kind"], FORMAT, span["value"]), 1).when(bare, -1).otherwise(0),
-        "gazetteer": F.when(_by_kind(span["kind"], GAZETTEER, span["value"]), 1).otherwise(0),
+        "gazetteer": F.when(_by_kind(span["kind"], RULED_OUT, listed), -1)
+        .when(_by_kind(span["kind"], LISTED, listed), 1)
+        .otherwise(0),
         "context": F.when(span["before"].rlike(COUNTER_CUES), -1)
         .when(_by_kind(span["kind"], CUES, span["before"]), 1)
         .otherwise(0),
