@@ -24,9 +24,10 @@ BLOCK_BYTES = 4_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 #: Words whose totals, and pairs whose probabilities, every task knows; the others' are joined.
 COMMON_WORDS, COMMON_PAIRS = 1 << 17, 1 << 21
-#: Customers seated one by one; beyond, so many more at a time share one probability.
-ONE_BY_ONE, GROWTH = 64, 0.25
 DISCOUNT, STRENGTH = 0.8, 1.0
+#: Pairs of up to so many customers draw their tables at once. More customers sit down in turn,
+#: and beyond ONE_BY_ONE so many more at a time share one probability.
+AT_ONCE, ONE_BY_ONE, GROWTH = 256, 64, 0.25
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,35 +96,75 @@ def _with_values(rows: DataFrame, words: DataFrame, key: str, *names: str) -> Da
     return rows.join(common, key).unionByName(rest.join(values.where("not common").drop("common"), key, "left"))
 
 
-def seat(customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Tables taken when so many customers of one word sit down in turn.
+def seatings(most: int) -> np.ndarray:
+    """Logarithms of the discounted number of ways for c customers (row) to share t tables (column t - 1).
 
-    A new table draws by ``appeal`` (the restaurant's strength and tables, times the parent's
-    probability of the word), the word's tables by their customers less the discount.
+    These are generalised Stirling numbers: a customer opens a table, or joins one of t by its
+    customers less the discount, which makes c - DISCOUNT * t in all.
     """
-    tables = np.minimum(customers, 1)
-    seated, waiting = 1, np.flatnonzero(customers > 1)
+    ways = np.full((most + 1, most), -np.inf)
+    ways[1, 0] = 0
+    tables = np.arange(1, most + 1)
+    for c in range(1, most):
+        joined = ways[c] + np.log(np.maximum(c - DISCOUNT * tables, 1 - DISCOUNT))
+        ways[c + 1] = np.logaddexp(joined, np.append(-np.inf, ways[c, :-1]))
+    return ways
+
+
+def _appeal(taken: np.ndarray, own: np.ndarray, served: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """Weight of one more table for a word that has ``taken`` ones here, each a customer of the parent."""
+    return (STRENGTH + DISCOUNT * (own + taken)) * (served + taken - DISCOUNT) / (STRENGTH + tables + taken)
+
+
+def seat(
+    customers: np.ndarray,
+    own: np.ndarray,
+    served: np.ndarray,
+    tables: np.ndarray,
+    ways: np.ndarray,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Draw the number of tables of each pair's customers, given all other pairs' tables.
+
+    These are the others' tables in the pair's restaurant (``own``), those that serve its word
+    anywhere (``served``), and all there are (``tables``). Each table that the pair opens counts
+    for its next ones. Up to as many customers as ``ways`` has rows for, the draw is exact.
+    """
+    taken = np.ones(len(customers), np.int64)
+    low, width = 1, 4
+    while low < len(ways) - 1:
+        width = min(width, len(ways) - 1)
+        at = np.flatnonzero((customers > low) & (customers <= width))
+        opened = np.arange(1, width)
+        more = np.log(_appeal(opened, own[at, None], served[at, None], tables[at, None]))
+        weights = ways[customers[at], :width]
+        weights[:, 1:] += np.cumsum(more, axis=1)
+        weights = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
+        taken[at] += (weights < random.random((len(at), 1)) * weights[:, -1:]).sum(axis=1)
+        low, width = width, width * 4
+    seated, waiting = 1, np.flatnonzero(customers >= len(ways))
     while len(waiting):
         group = 1 if seated < ONE_BY_ONE else int(seated * GROWTH)
-        chance = appeal[waiting] / (appeal[waiting] + seated - DISCOUNT * tables[waiting])
-        tables[waiting] += random.binomial(np.minimum(group, customers[waiting] - seated), chance)
+        new = _appeal(taken[waiting], own[waiting], served[waiting], tables[waiting])
+        chance = new / (new + seated - DISCOUNT * taken[waiting])
+        taken[waiting] += random.binomial(np.minimum(group, customers[waiting] - seated), chance)
         seated += group
         waiting = waiting[customers[waiting] > seated]
-    return tables
+    return taken
 
 
 def _sweep(seating: DataFrame, words: DataFrame, tables: int, number: int, kept: bool) -> DataFrame:
     """Reseat the customers of every pair; ``sampled`` adds up the tables of kept seatings."""
 
     def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ways = seatings(AT_ONCE)
         for batch in batches:
             if not batch.num_rows:
                 continue
             names = ("previous", "word", "n", "t", "sampled", "own", "served")
             previous, word, n, t, sampled, own, served = (batch.column(name).to_numpy() for name in names)
-            appeal = (STRENGTH + DISCOUNT * (own - t)) * (served - DISCOUNT) / (STRENGTH + tables)
             seed = [number, int(previous[0]) & 0xFFFFFFFF, int(word[0]) & 0xFFFFFFFF]
-            taken = seat(n, appeal, np.random.default_rng(seed))
+            taken = seat(n, own - t, served - t, tables - t, ways, np.random.default_rng(seed))
             columns = [previous, word, n, taken, sampled + taken * kept]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], list(names[:5]))
 
