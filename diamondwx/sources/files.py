@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from diamondwx.operators.loading import coerce_loaded
+from diamondwx.sources.records import OPENED, csv_records
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -28,15 +29,44 @@ TODAY_DOCUMENT_SCHEMA = (
 )
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path``, grouped by their first line (one short row per file)."""
+def files_by_header(spark: SparkSession, path: str) -> tuple[dict[str, list[str]], list[str]]:
+    """The files under ``path`` by their first line, and those with line breaks in quotes (one short row per file)."""
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    # If no line leaves a quote open, no line begins inside quotes.
+    firsts = lines.groupBy("file").agg(
+        F.min_by("value", "place").alias("header"), F.bool_or(F.col("value").rlike(OPENED)).alias("broken"))
     found: dict[str, list[str]] = {}
-    for row in lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).orderBy("file").collect():
-        found.setdefault(row.header.rstrip("\r"), []).append(unquote(row.file))
-    return found
+    broken = []
+    for row in firsts.orderBy("file").collect():
+        if row.broken:
+            broken.append(unquote(row.file))
+        else:
+            found.setdefault(row.header.rstrip("\r"), []).append(unquote(row.file))
+    return found, broken
+
+
+def _text_cells(header: str) -> tuple[list[str], StructType]:
+    """A header's names, and a text column for each."""
+    names = next(csv.reader([header]), [])
+    return names, StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+
+
+def _parsed_records(spark: SparkSession, files: list[str]) -> list[DataFrame]:
+    """The rows of files whose cells hold line breaks, a frame for each header."""
+    records = csv_records(spark, files)
+    of_header: dict[str, list[str]] = {}
+    for row in records.where("number = 1").orderBy("file").collect():
+        of_header.setdefault(row.record, []).append(row.file)
+    parts = []
+    for header, own in of_header.items():
+        names, cells = _text_cells(header)
+        rows = records.where(F.col("file").isin(own) & (F.col("number") > 1) & (F.trim("record") != ""))
+        schema = ", ".join(f"{name} string" for name in cells.names)
+        parsed = rows.select(F.from_csv("record", schema, CSV_READ_OPTIONS).alias("row"))
+        parts.append(coerce_loaded(parsed.select("row.*"), names))
+    return parts
 
 
 def typed_columns(text: DataFrame) -> DataFrame:
@@ -57,11 +87,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Files may order their columns differently or lack some: cells go by their header's name, and
     a column that a file lacks is null there. Types are chosen from the values of all files.
+    Quoted cells may hold line breaks; large files are read by many tasks all the same.
     """
-    parts = []
-    for header, files in files_by_header(spark, path).items():
-        names = next(csv.reader([header]), [])
-        cells = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+    plain, broken = files_by_header(spark, path)
+    parts = _parsed_records(spark, broken) if broken else []
+    for header, files in plain.items():
+        names, cells = _text_cells(header)
         if names:
             parts.append(coerce_loaded(spark.read.schema(cells).options(**CSV_READ_OPTIONS).csv(files), names))
     if not parts:
