@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from diamondwx.functions.angles import circular_delta
 from diamondwx.operators import similarity as sim
+from diamondwx.operators.history import expand
 
 
 def naive(targets, history, tol, same_site=True):
@@ -103,3 +104,25 @@ def test_whole_unit_buckets_equal_exact_matching(spark):
         pairs = naive(TARGETS, HISTORY, tol)
         want = {tid: sum(1 for p in pairs if p[0] == tid) for tid, *_ in TARGETS}
         assert got == want, tol
+
+
+def busy_day(spark):
+    """Made-up games of one park: 30 on a day that has 30 weather rows, and 2 on the day before."""
+    games = [(i, 7, f"2024/05/{10 if i < 30 else 9:02}", i % 7) for i in range(32)]
+    games = spark.createDataFrame(games, "game_id long, site_id long, date string, home_score long").selectExpr(
+        "*", "'A' as home_team", "'B' as visiting_team", "1L as visiting_score",
+        "0L as home_home_runs", "1L as visiting_home_runs", "180L as game_time_minutes")
+    days = [(7, f"2024/05/{10 if i < 30 else 9:02}") for i in range(32)]
+    weather = spark.createDataFrame(days, "site_id long, date string").selectExpr(
+        "*", "10.0D as temperature_2m_mean", "10.0D as windspeed_10m_max",
+        "180L as wind_direction_10m_dominant")
+    targets = spark.createDataFrame([(1, 7, 50, 6, 180), (2, 7, 50, 6, 180), (3, 7, 90, 6, 180)], frames(spark)[0].schema)
+    return targets, games, weather
+
+
+def test_matches_of_busy_days_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sim, "MATCHES_PER_TASK", 100)
+    found = sim.similar_games_match(*busy_day(spark))
+    assert found.rdd.getNumPartitions() >= 2 * (30 * 30 + 2 * 2) / 100
+    counts = {(r.forecast_id, r.game_id): r["count"] for r in found.groupBy("forecast_id", "game_id").count().collect()}
+    assert counts == {(t, g): 30 if g < 30 else 2 for t in (1, 2) for g in range(32)}
