@@ -126,3 +126,14 @@ def test_matches_of_busy_days_are_shared_among_tasks(spark, monkeypatch):
     assert found.rdd.getNumPartitions() >= 2 * (30 * 30 + 2 * 2) / 100
     counts = {(r.forecast_id, r.game_id): r["count"] for r in found.groupBy("forecast_id", "game_id").count().collect()}
     assert counts == {(t, g): 30 if g < 30 else 2 for t in (1, 2) for g in range(32)}
+
+
+def test_recent_matches_read_only_the_first_rows_of_a_busy_day(spark, monkeypatch):
+    expanded = []
+    monkeypatch.setattr(sim, "expand", lambda rows: expanded.append(expand(rows)) or expanded[0])
+    for limit in (10, 40, 1000):
+        expanded.clear()
+        found = sim.similar_games_recent(*busy_day(spark), limit=limit).where("forecast_id = 2").orderBy("rank").collect()
+        rows = [g for g in range(30) for _ in range(30)] + [30, 30, 31, 31]
+        assert [r.game_id for r in found] == rows[:limit]
+        assert expanded[0].count() <= 2 * limit
