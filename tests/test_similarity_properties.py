@@ -137,3 +137,18 @@ def test_recent_matches_read_only_the_first_rows_of_a_busy_day(spark, monkeypatc
         rows = [g for g in range(30) for _ in range(30)] + [30, 30, 31, 31]
         assert [r.game_id for r in found] == rows[:limit]
         assert expanded[0].count() <= 2 * limit
+
+
+def test_history_is_not_sent_whole_to_every_executor(spark, sf01):
+    from diamondwx.operators import history as hist
+    from diamondwx.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    targets = sim.forecast_targets(t.today_forecasts)
+    crit = sim.criteria(targets)[1]
+    profile = hist.history_profile(t.games, t.gameday_weather)
+    for joined in (sim.band_join(crit, sim.day_points(t.games, t.gameday_weather)),
+                   sim.coarse_band_join(crit, sim.coarse_profile(profile), sim.DEFAULT_TOLERANCE)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        join = next(line for line in plan.splitlines() if "Join" in line and "_tc" in line)
+        assert "SortMergeJoin" in join
