@@ -11,12 +11,13 @@ from diamondwx.operators.backtest import METRICS, day_outcomes, prediction_error
 from diamondwx.operators import effects
 from diamondwx.operators.enrich import fahrenheit, kmh_to_mph
 from diamondwx.operators.similarity import DEFAULT_TOLERANCE
-from diamondwx.plans.archive_jobs import DAILY_WEATHER_LATEST_SQL, daily_weather_latest
+from diamondwx.plans.archive_jobs import DAILY_WEATHER_LATEST_SQL
 from diamondwx.plans.sql_fragments import fahrenheit as fahrenheit_sql
 from diamondwx.plans.sql_fragments import history_sql
 from diamondwx.plans.sql_fragments import mph as mph_sql
 from diamondwx.plans.weather_jobs import WIND_FIELD_LABEL_SQL
 from diamondwx.session import shared_dir
+from diamondwx.sources import archive
 from diamondwx.sources.tables import Tables
 
 
@@ -29,14 +30,17 @@ def similarity_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per park: published forecasts of a day against the weather that the archive has for it."""
-    forecasts = Tables(spark, base_dir).today_forecasts.select(
+    t = Tables(spark, base_dir)
+    forecasts = t.today_forecasts.select(
         "site_id",
         F.try_to_date(F.substring("today.forecastDate", 1, 10), "yyyy-MM-dd").alias("date"),
         F.col("today.highTemperatureF").alias("high"),
         F.col("today.windSpeedMph").alias("wind"),
         F.col("today.windDirectionDegrees").alias("direction"),
     )
-    recorded = daily_weather_latest(spark, base_dir).select(
+    compared = ["temperature_2m_max", "windspeed_10m_max", "wind_direction_10m_dominant"]
+    days = archive.daily_archive_unnest(t.archive_payloads).select("site_id", "date", "fetched_at", "payload_id", *compared)
+    recorded = archive.daily_weather_latest(days).select(
         "site_id",
         "date",
         F.lit(True).alias("recorded"),

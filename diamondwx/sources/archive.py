@@ -107,8 +107,13 @@ def accepted_days(parsed: DataFrame) -> DataFrame:
 
 
 def daily_weather_latest(rows: DataFrame) -> DataFrame:
-    """One row per site and date from the most recent fetch (ties: larger payload_id)."""
-    value = F.struct("payload_id", *WEATHER_MEASURES)
+    """One row per site and date from the most recent fetch (ties: larger payload_id).
+
+    Other columns than ``fetched_at`` are kept, so callers drop measures they don't need. Days
+    are shuffled before they are sorted and compared: few come twice, and a file of responses
+    unfolds to far more days than one task should sort.
+    """
+    value = F.struct(*[c for c in rows.columns if c not in ("site_id", "date", "fetched_at")])
     order = F.struct("fetched_at", "payload_id")
-    return rows.groupBy("site_id", "date").agg(F.max_by(value, order).alias("v")).select(
-        "site_id", "date", "v.*")
+    return rows.repartition("site_id", "date").groupBy("site_id", "date").agg(
+        F.max_by(value, order).alias("v")).select("site_id", "date", "v.*")

@@ -51,3 +51,14 @@ def test_strict_build_names_missing_days(spark, odd):
 
     with pytest.raises(ValueError, match="without archived weather"):
         archive_jobs.gameday_weather_build(spark, odd, write=False, fail_on_gaps=True)
+
+
+def test_days_are_shuffled_before_they_are_sorted(spark):
+    # Made-up days, one of them fetched again.
+    rows = [(1, 7, 10, "2024-05-01", 20.0), (2, 7, 11, "2024-05-01", 21.0), (3, 7, 11, "2024-05-02", 5.0)]
+    rows = spark.createDataFrame(rows, "payload_id long, site_id long, fetched_at long, date string, temperature_2m_max double")
+    latest = archive.daily_weather_latest(rows)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    found = {tuple(row) for row in latest.collect()}
+    assert found == {(7, "2024-05-01", 2, 21.0), (7, "2024-05-02", 3, 5.0)}
