@@ -14,13 +14,32 @@ from diamondwx.session import shared_dir
 from diamondwx.sources import archive, landing
 from diamondwx.sources.forecasts import json_long
 from diamondwx.sources.gamelog import GAMELOG_SCHEMA
-from diamondwx.sources.sinks import publish_table, write_quarantine
+from diamondwx.sources.sinks import publish_table, version_path, write_quarantine
 from diamondwx.sources.tables import WEATHER_MEASURES, Tables
 
 #: What tells games apart, in the landed logs as in the loaded table.
 GAME_KEY = ["site_id", "day", "home_team", "game_number"]
 
 
+def remaining_games(games: DataFrame, landed: DataFrame) -> DataFrame:
+    """The loaded games that no landed record replaces, each game_id once.
+
+    Games have many columns, so only their keys are shuffled. The ids of replaced and of repeated
+    rows are stored first: the planner then knows that they are few, and leaves all other rows
+    where they are.
+    """
+    replaced = games.select("game_id", *GAME_KEY).join(landed.select(*GAME_KEY), GAME_KEY, "left_semi")
+    marks = games.select("game_id", F.lit(False).alias("replaced")).unionByName(
+        replaced.select("game_id", F.lit(True).alias("replaced")))
+    marks = marks.groupBy("game_id").agg(F.max("replaced").alias("replaced"), F.count("*").alias("rows"))
+    marks = marks.where("replaced or rows > 1").select("game_id", "replaced")
+    path = version_path(games.sparkSession, "intermediate", "season_marks")
+    marks.write.parquet(path)
+    marked = games.sparkSession.read.schema(marks.schema).parquet(path)
+    repeated = games.join(marked.where("not replaced").select("game_id"), "game_id", "left_semi")
+    return games.join(marked.select("game_id"), "game_id", "left_anti").unionByName(repeated.dropDuplicates(["game_id"]))
+
+
 def updated_games(games: DataFrame, landed: DataFrame) -> DataFrame:
     """The loaded games with landed records added or put in place of earlier rows.
 
@@ -33,12 +52,11 @@ def updated_games(games: DataFrame, landed: DataFrame) -> DataFrame:
     alone = F.when(F.col("home_team").isNull() | F.col("game_number").isNull(), F.col("line_id"))
     newest = Window.partitionBy(*GAME_KEY, alone).orderBy(F.desc("line_id"))
     last = landed.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
-    loaded = games.dropDuplicates(["game_id"])
-    known = loaded.dropna(subset=GAME_KEY).groupBy(*GAME_KEY).agg(F.min("game_id").alias("game_id"))
+    known = games.dropna(subset=GAME_KEY).groupBy(*GAME_KEY).agg(F.min("game_id").alias("game_id"))
     standing = last.join(known, GAME_KEY, "left").withColumn(
         "change", F.when(F.col("game_id").isNull(), "added").otherwise("replaced")
     )
-    kept = loaded.join(last.select(*GAME_KEY), GAME_KEY, "left_anti").withColumns(
+    kept = remaining_games(games, last).withColumns(
         {"change": F.lit("kept"), "line_id": F.lit(None).cast("long")}
     )
     return kept.unionByName(standing.select(*(F.col(c).cast(kept.schema[c].dataType) for c in kept.columns)))

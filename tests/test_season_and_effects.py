@@ -198,3 +198,14 @@ def test_latest_row_is_found_across_ranges_of_a_busy_key(spark):
 def test_current_conditions_parse_each_body_once(spark, odd):
     plan = live_jobs.current_conditions(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"from_json\(", plan)) <= 3  # both kinds of bodies, and the list of stations
+
+
+def test_games_that_stay_are_not_shuffled(spark):
+    # Made-up games: 1 is replaced, 2 comes twice, 3 has no team to compare.
+    games = [(1, 7, "2024-05-01", "A", "0", "x"), (2, 7, "2024-05-02", "A", "0", "y"), (2, 7, "2024-05-02", "A", "0", "y"),
+             (3, 7, "2024-05-01", None, "0", "z"), (4, 7, "2024-05-03", "A", "0", "z")]
+    games = spark.createDataFrame(games, "game_id long, site_id long, day string, home_team string, game_number string, notes string")
+    kept = season_jobs.remaining_games(games, games.where("game_id = 1 or game_id = 3"))
+    assert sorted(row.game_id for row in kept.collect()) == [2, 3, 4]
+    staying = kept._jdf.queryExecution().executedPlan().toString().split("Aggregate")[0]  # what precedes the repeated ones
+    assert "LeftAnti" in staying and "Exchange hashpartitioning" not in staying
