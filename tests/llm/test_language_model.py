@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from diamondwx.llm.language_model import DISCOUNT, STRENGTH, document_scores, score_documents, seat, seatings
+from diamondwx.llm import language_model
+from diamondwx.llm.language_model import DISCOUNT, STRENGTH, deal, document_scores, score_documents, seat, seatings, unpack
 
 
 def arrangements(customers):
@@ -87,3 +88,28 @@ def test_held_out_texts_are_likelier_than_by_word_frequency(spark, tmp_path):
     found = document_scores(spark, str(tmp_path)).where("held_out")
     row = found.agg(F.count("*").alias("n"), F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
     assert 40 < row.n < 130 and row.score > 0.4 * row.base
+
+
+def test_pairs_of_common_words_take_few_bytes():
+    previous, words = np.random.default_rng(0).integers(0, 1 << 20, (2, 100_000)).astype(np.uint64)
+    dealt = deal(previous, words, 3, 1 << 20)
+    found = [unpack(dealt.column(name)) for name in ("contexts", "followers")]
+    assert sorted(zip(*found)) == sorted(zip(previous, words))
+    assert dealt.nbytes < 7 * len(words)
+
+
+def test_words_and_pairs_beyond_the_common_ones_score_alike(spark, monkeypatch):
+    # Made-up texts that repeat pairs of frequent and of rare words.
+    random = np.random.default_rng(0)
+    texts = [" ".join(f"w{i}" for i in random.geometric(0.1, 50)) for _ in range(60)] + ["new w1 w90 new", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = rows.where("doc_id < 50")
+    whole = {row.doc_id: row for row in score_documents(rows, training).collect()}
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 8)
+    monkeypatch.setattr(language_model, "COMMON_PAIRS", 20)
+    found = score_documents(rows, training).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        same = whole[row.doc_id]
+        assert row[:4] == same[:4] and row.base_score == pytest.approx(same.base_score)
+        assert row.score == pytest.approx(same.score, rel=0.02)
