@@ -6,8 +6,9 @@ every word has one table, so a word never seen opens a new table there. A sweep
 customers of each pair of words given the other pairs' tables, which enter only as totals of
 either word, so pairs can be reseated in parallel, and sweeps exchange nothing but totals.
 
-Common words are known to every task by number. Other words keep their hashes, and their totals
-are joined. Pairs are dealt to groups as packed arrays, a few bytes for each.
+Common words are known to every task by number, the most frequent ones by the lowest. Other words
+keep their hashes, and their totals are joined. Pairs are dealt to groups as packed arrays, a few
+bytes for each.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ DISCOUNT, STRENGTH = 0.8, 1.0
 #: and beyond ONE_BY_ONE so many more at a time share one probability.
 AT_ONCE, ONE_BY_ONE, GROWTH = 256, 64, 0.25
 PACKED = "part long, contexts binary, followers binary"
+#: What precedes the bytes of packed values: the smallest one, how many they are, bytes of each, and whether they ascend.
+HEAD = np.dtype([("low", "<u8"), ("count", "<u4"), ("width", "u1"), ("ascending", "?")])
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,27 +63,44 @@ def find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, at
 
 
-def numbers(words: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Places of the words among the common ones' hashes; other words keep their own hash."""
-    found, at = find(words, common)
-    return np.where(found, at.astype(np.uint64), words)
+def numbers(words: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Numbers of the common words, given as sorted hashes and their numbers; other words keep their own hash."""
+    found, at = find(words, common[0])
+    numbered = words.copy()
+    numbered[found] = common[1][at[found]]
+    return numbered
+
+
+def numbered_tokens(column: pa.Array, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' pairs of words by number: text numbers, previous words and words."""
+    texts, words, previous = tokens(column)
+    words = numbers(words, common)
+    return texts, np.append(numbers(previous[:1], common), words[:-1]), words
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit values less the smallest one, without leading zeros: first all lowest bytes, then the next ones."""
-    low = values.min()
-    above = (values - low).astype("<u8")
+    """64-bit values less the smallest one, compressed: first all lowest bytes, then the next ones.
+
+    Of ascending values only the steps are kept. Most high bytes are zero then, as they are of
+    frequent words' numbers, so they take next to nothing.
+    """
+    low, ascending = values.min(), bool((values[1:] >= values[:-1]).all())
+    above = (np.diff(values, prepend=low) if ascending else values - low).astype("<u8")
     width = max(1, (int(above.max()).bit_length() + 7) // 8)
-    return low.tobytes() + bytes([width]) + above.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    planes = above.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    head = np.array([(low, len(values), width, ascending)], HEAD)
+    return head.tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(column: pa.ChunkedArray) -> np.ndarray:
     parts = [np.zeros(0, np.uint64)]
     for data in column.to_pylist():
-        planes = np.frombuffer(data, np.uint8, offset=9).reshape(data[8], -1)
-        above = np.zeros((planes.shape[1], 8), np.uint8)
-        above[:, : data[8]] = planes.T
-        parts.append(above.view("<u8").ravel() + np.frombuffer(data, np.uint64, 1))
+        low, count, width, ascending = np.frombuffer(data, HEAD, 1)[0]
+        planes = pa.decompress(memoryview(data)[HEAD.itemsize :], int(count) * int(width), "zstd")
+        above = np.zeros((count, 8), np.uint8)
+        above[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
+        values = above.view("<u8").ravel()
+        parts.append((np.cumsum(values, dtype=np.uint64) if ascending else values) + low)
     return np.concatenate(parts)
 
 
@@ -135,10 +155,9 @@ def pair_counts(documents: DataFrame, common: Broadcast, parts: int) -> DataFram
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, "text", BLOCK_BYTES):
-            _, words, previous = tokens(block.column("text"))
+            _, previous, words = numbered_tokens(block.column("text"), common.value)
             at, n = _counted(pair_hashes(previous, words), np.ones(len(words), np.int64))
-            previous, words = (numbers(x[at], common.value) for x in (previous, words))
-            yield from deal(previous, words, parts, len(common.value), counts=n.view(np.uint64)).to_batches()
+            yield from deal(previous[at], words[at], parts, len(common.value[0]), counts=n.view(np.uint64)).to_batches()
 
     schema = pa.schema(
         [(name, pa.int64()) for name in ("previous", "word", "n", "part")]
@@ -148,9 +167,11 @@ def pair_counts(documents: DataFrame, common: Broadcast, parts: int) -> DataFram
     def count(group: pa.Table) -> pa.Table:
         previous, words, counts = (unpack(group.column(name)) for name in ("contexts", "followers", "counts"))
         at, n = _counted(pair_hashes(previous, words), counts.view(np.int64))
+        order = np.argsort(previous[at])  # stored in fewer bytes
+        at, n = at[order], n[order]
         previous, words, again = previous[at], words[at], n > 1
         repeated = pa.table({"previous": _long(previous[again]), "word": _long(words[again]), "n": pa.array(n[again])})
-        return _arranged([repeated, deal(previous[~again], words[~again], parts, len(common.value))], schema)
+        return _arranged([repeated, deal(previous[~again], words[~again], parts, len(common.value[0]))], schema)
 
     dealt = documents.select("text").mapInArrow(read, f"{PACKED}, counts binary")
     return dealt.groupBy("part").applyInArrow(count, f"previous long, word long, n long, {PACKED}")
@@ -170,17 +191,20 @@ def _least_common(counted: DataFrame, limit: int) -> int:
 def _saved(seating: DataFrame) -> DataFrame:
     """By how much each word's tables are fewer than its customers: in its own restaurant, and of those that serve it.
 
-    Only pairs that occur more than once share tables, so no others are needed.
+    Only pairs that occur more than once share tables, so no others are needed. Words that save nothing have no row.
     """
+    seating = seating.where("n > t")
     none, fewer = F.lit(0).cast("long"), F.col("n") - F.col("t")
     own = seating.select(F.col("previous").alias("word"), fewer.alias("own"), none.alias("served"))
     served = seating.select("word", none.alias("own"), fewer.alias("served"))
     return own.unionByName(served).groupBy("word").agg(F.sum("own").alias("own"), F.sum("served").alias("served"))
 
 
-def _with_rare(rows: DataFrame, words: DataFrame, key: str, **names: str) -> DataFrame:
-    """Join the named values of words that have no number in column ``key``; null for all others."""
-    return rows.join(words.select(F.col("word").alias(key), *(F.col(x).alias(y) for x, y in names.items())), key, "left")
+def _with_rare(rows: DataFrame, words: DataFrame, size: int, key: str, **names: str) -> DataFrame:
+    """Join the named values of words that have no number in column ``key``; null for all others, which stay in place."""
+    numbered = F.col(key).between(0, size - 1)
+    values = words.select(F.col("word").alias(key), *(F.col(x).alias(y) for x, y in names.items()))
+    return rows.where(~numbered).join(values, key, "left").unionByName(rows.where(numbered), allowMissingColumns=True)
 
 
 def _filled(words: np.ndarray, common: np.ndarray, joined: pa.Array, missing: float = 0) -> np.ndarray:
@@ -267,11 +291,9 @@ def _sweep(
             columns = [previous, word, n, taken, sampled + taken * kept]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], list(names))
 
-    numbered = F.col("previous").between(0, size - 1) & F.col("word").between(0, size - 1)
-    none = F.lit(None).cast("long")
-    others = _with_rare(_with_rare(seating.where(~numbered), rare, "previous", own="own"), rare, "word", served="served")
-    rows = seating.where(numbered).withColumns({"own": none, "served": none}).unionByName(others)
-    return stored(rows.mapInArrow(reseat, "previous long, word long, n long, t long, sampled long"), "seating")
+    rows = _with_rare(_with_rare(seating, rare, size, "previous", own="own"), rare, size, "word", served="served")
+    reseated = rows.mapInArrow(reseat, "previous long, word long, n long, t long, sampled long")
+    return stored(reseated, "seating", compression="zstd")
 
 
 class Scores:
@@ -312,12 +334,13 @@ class Model:
         least = _least_common(words, COMMON_WORDS)
         common = words.where(F.col("n") >= least).toArrow()
         hashes = common.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
+        order = np.lexsort((hashes, -common.column("n").to_numpy()))
         self.scores.customers = customers = common.column("n").to_numpy()[order]
-        self.common = self.context.broadcast(hashes[order])
+        by_hash = np.argsort(hashes[order])
+        self.common = self.context.broadcast((hashes[order][by_hash], by_hash.astype(np.uint32)))
         self.size = len(order)
         self.rare = rare = words.where(F.col("n") < least)
-        counts = stored(pair_counts(training, self.common, groups(training)), "pairs")
+        counts = stored(pair_counts(training, self.common, groups(training)), "pairs", compression="zstd")
         self.single = counts.where("part is not null").select("contexts", "followers")
         one = F.lit(1).cast("long")
         # A single customer always has one table, so only the others are reseated.
@@ -384,9 +407,7 @@ def score_documents(documents: DataFrame, training: DataFrame, burn_in: int = 2,
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, "text", BLOCK_BYTES):
-            texts, words, previous = tokens(block.column("text"))
-            words = numbers(words, common.value)
-            previous = np.append(numbers(previous[:1], common.value), words[:-1])
+            texts, previous, words = numbered_tokens(block.column("text"), common.value)
             found, at = find(pair_hashes(previous, words), known.value[0])
             numbered = words < size
             base = values.value.base(values.value.customers[words[numbered].view(np.int64)])
@@ -464,11 +485,11 @@ def score_documents(documents: DataFrame, training: DataFrame, burn_in: int = 2,
     ):
         dealt = dealt.unionByName(pairs, allowMissingColumns=True)
     compared = dealt.groupBy("part").applyInArrow(compare, f"doc_id {kind}, {sums}, previous long, word long, seated double")
-    compared = stored(compared, "scores")
+    compared = stored(compared, "scores", compression="zstd")
     own, served = ({f"{name}{i}": f"{name}{i}" for i in range(samples)} for name in ("own", "served"))
     rest = compared.where("previous is not null").select("row", "previous", "word", "seated")
-    rest = _with_rare(rest, model.rare, "previous", n="customers", **own)
-    rest = _with_rare(rest, model.rare, "word", n="frequency", **served)
+    rest = _with_rare(rest, model.rare, size, "previous", n="customers", **own)
+    rest = _with_rare(rest, model.rare, size, "word", n="frequency", **served)
     rest = rest.mapInArrow(score_rest, "row long, n_known long, base_score double, score double")
     names = ("n_known", "base_score", "score")
     parts_of_sums = compared.where("previous is null and n_tokens is null").select("row", *names).unionByName(rest)

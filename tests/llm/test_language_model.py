@@ -4,6 +4,7 @@ from collections import Counter
 from math import log10, prod
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,27 @@ def test_pairs_of_common_words_take_few_bytes():
     assert dealt.nbytes < 7 * len(words)
 
 
+def test_pairs_of_frequent_words_take_fewer_bytes():
+    # As in texts, few words are frequent; these have the lowest numbers.
+    previous, words = (np.random.default_rng(0).zipf(1.2, (2, 200_000)) % (1 << 20)).astype(np.uint64)
+    dealt = deal(previous, words, 3, 1 << 20, counts=np.ones(len(words), np.uint64))
+    found = [unpack(dealt.column(name)) for name in ("contexts", "followers")]
+    assert sorted(zip(*found)) == sorted(zip(previous, words))
+    assert dealt.nbytes < 3 * len(words)
+
+
+@pytest.mark.parametrize("values", [[7], [0, 2**64 - 1], [2**64 - 1, 0, 5], [3, 3, 3], [2**63, 2**63 + 1, 2**64 - 2]])
+def test_packed_values_come_back(values):
+    values = np.array(values, np.uint64)
+    assert (unpack(pa.chunked_array([[language_model.pack(values)] * 2])) == np.append(values, values)).all()
+
+
+def test_frequent_words_have_the_lowest_numbers(spark):
+    rows = spark.createDataFrame([(" ".join(f"w{i}" for i in range(n)),) for n in range(1, 30)], "text string")
+    customers = language_model.Model(rows, 0, 1).scores.customers
+    assert len(customers) == 30 and list(customers) == sorted(customers, reverse=True)
+
+
 def test_words_and_pairs_beyond_the_common_ones_score_alike(spark, monkeypatch):
     # Made-up texts that repeat pairs of frequent and of rare words.
     random = np.random.default_rng(0)
